@@ -26,6 +26,8 @@ class Inputs:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        # Hours and days in every job are UTC.
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def path(self, name: str) -> str:
         return os.path.join(self.tables_dir, f"{name}.parquet")

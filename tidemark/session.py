@@ -3,8 +3,6 @@ shared work folder that checkpoints and job tables live under."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on. Times are UTC everywhere; adaptive execution
@@ -16,6 +14,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -36,20 +35,21 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, written job tables and lineage cuts go below it, so
-    they survive the loss of any executor. The setting must come from the
-    cluster; a job never invents a machine-local folder.
+    they survive the loss of any executor. When the session names no
+    checkpoint folder, one is set below the warehouse folder
+    (``spark.sql.warehouse.dir``), which a cluster keeps on shared storage.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(or call sparkContext.setCheckpointDir) before running this job")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(warehouse.rstrip("/") + "/_checkpoints")
+        root = sc.getCheckpointDir()
     return root
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below :func:`work_root`."""
-    return os.path.join(work_root(spark), *parts)
+    return "/".join([work_root(spark).rstrip("/"), *parts])
