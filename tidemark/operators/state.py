@@ -40,8 +40,12 @@ def latest_per_key(changes: DataFrame, columns: Sequence[str], order: Column | N
     """One row per key: the listed columns of its latest change."""
     order = order if order is not None else change_order()
     packed = F.struct(*[F.col(c).alias(c) for c in columns])
-    return (changes.where(F.col(key).isNotNull())
-            .groupBy(key).agg(F.max_by(packed, order).alias("_last"))
+    # Changes without a key are dropped after the aggregation, through an
+    # aggregate flag: a filter on the key itself would be pushed into the
+    # parse of every record and parse it twice.
+    return (changes.groupBy(key).agg(F.max_by(packed, order).alias("_last"),
+                                     F.max(F.col(key).isNotNull()).alias("_keyed"))
+            .where(F.col("_keyed"))
             .select(key, "_last.*"))
 
 

@@ -8,7 +8,7 @@ batch; every operator downstream only sees the columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,7 +72,14 @@ def distinct_messages(log: DataFrame, watermark: str | None = None) -> DataFrame
     if log.isStreaming and watermark:
         return (log.withWatermark("timestamp", watermark)
                 .dropDuplicates(MESSAGE_ID + ["timestamp"]))
-    return log.dropDuplicates(MESSAGE_ID)
+    if log.isStreaming:
+        return log.dropDuplicates(MESSAGE_ID)
+    # Copies are rare, so combining them before the shuffle saves nothing;
+    # marking the first row of each id after the shuffle costs one sort
+    # instead of the two an aggregate over binary payloads needs.
+    by_id = Window.partitionBy(*MESSAGE_ID).orderBy(F.col("offset"))
+    return (log.withColumn("_later_copy", F.lag(F.lit(True)).over(by_id).isNotNull())
+            .where(~F.col("_later_copy")).drop("_later_copy"))
 
 
 def route_topic(log: DataFrame, topic: str | Column) -> DataFrame:
