@@ -27,12 +27,33 @@ def _bucket(ts: Column, width: dt.timedelta) -> Column:
     return F.floor(_micros(ts) / F.lit(int(width.total_seconds() * 1_000_000)))
 
 
-def attribution_inputs(changes: DataFrame) -> DataFrame:
-    """Rows that enter attribution: creates and snapshot reads, each distinct
-    ``(id, ads_id, ts)`` once (updates and deletes are not new events)."""
+def attribution_inputs(changes: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Rows that enter attribution: creates and snapshot reads (updates and
+    deletes are not new events) as ``id, ads_id, ts`` plus ``extra`` image
+    fields. Repeated rows are removed by the joins below, on the same
+    shuffle that brings an ad's hour together."""
     return (changes.where(F.col("op").isin("c", "r"))
-            .select(F.col("after.id").alias("id"), F.col("after.ads_id").alias("ads_id"), "ts")
-            .dropDuplicates(["id", "ads_id", "ts"]))
+            .select(F.col("after.id").alias("id"), F.col("after.ads_id").alias("ads_id"), "ts",
+                    *[F.col("after")[c].alias(c) for c in extra]))
+
+
+def distinct_events(events: DataFrame) -> DataFrame:
+    """Each distinct ``(id, ads_id, ts)`` (with any extra columns) once."""
+    return events.dropDuplicates(events.columns)
+
+
+def _impression_side(impressions: DataFrame, horizon: dt.timedelta) -> DataFrame:
+    """Impressions keyed by ad and time bucket, each distinct one once.
+
+    The shuffle by ``(ads_id, i_bucket)`` serves the deduplication, the join
+    and the per-impression collapse after it.
+    """
+    extra = [c for c in impressions.columns if c not in ("id", "ads_id", "ts")]
+    imp = impressions.select(F.col("id").alias("impression_id"), "ads_id",
+                             F.col("ts").alias("impression_ts"), *extra,
+                             _bucket(F.col("ts"), horizon).alias("i_bucket"))
+    return (imp.repartition("ads_id", "i_bucket")
+            .dropDuplicates(["ads_id", "i_bucket", "impression_id", "impression_ts", *extra]))
 
 
 def _in_horizon(imp_ts: Column, click_ts: Column, horizon: dt.timedelta) -> Column:
@@ -41,12 +62,35 @@ def _in_horizon(imp_ts: Column, click_ts: Column, horizon: dt.timedelta) -> Colu
 
 
 def _offered_clicks(clicks: DataFrame, horizon: dt.timedelta) -> DataFrame:
-    """Each click under the impression buckets it can match: its own and the previous."""
-    return (clicks.where(F.col("ads_id").isNotNull() & F.col("ts").isNotNull())
-            .select(F.col("id").alias("click_id"), F.col("ads_id").alias("c_ads_id"),
-                    F.col("ts").alias("click_ts"),
-                    F.explode(F.array(_bucket(F.col("ts"), horizon),
-                                      _bucket(F.col("ts"), horizon) - 1)).alias("c_bucket")))
+    """Each distinct click under the impression buckets it can match: its own
+    and the previous one, shuffled by ``(ads, bucket)`` like the impressions."""
+    offered = (clicks.where(F.col("ads_id").isNotNull() & F.col("ts").isNotNull())
+               .select(F.col("id").alias("click_id"), F.col("ads_id").alias("c_ads_id"),
+                       F.col("ts").alias("click_ts"),
+                       F.explode(F.array(_bucket(F.col("ts"), horizon),
+                                         _bucket(F.col("ts"), horizon) - 1)).alias("c_bucket")))
+    return (offered.repartition("c_ads_id", "c_bucket")
+            .dropDuplicates(["c_ads_id", "c_bucket", "click_id", "click_ts"]))
+
+
+def _click_side(clicks: DataFrame, horizon: dt.timedelta) -> DataFrame:
+    """Clicks keyed by ad and time bucket, each distinct one once."""
+    clk = clicks.select(F.col("id").alias("click_id"), "ads_id", F.col("ts").alias("click_ts"),
+                        _bucket(F.col("ts"), horizon).alias("c_bucket"))
+    return (clk.repartition("ads_id", "c_bucket")
+            .dropDuplicates(["ads_id", "c_bucket", "click_id", "click_ts"]))
+
+
+def _offered_impressions(impressions: DataFrame, horizon: dt.timedelta) -> DataFrame:
+    """Each distinct impression under the click buckets it can explain: its
+    own and the next one."""
+    offered = (impressions.where(F.col("ads_id").isNotNull() & F.col("ts").isNotNull())
+               .select(F.col("id").alias("impression_id"), F.col("ads_id").alias("i_ads_id"),
+                       F.col("ts").alias("impression_ts"),
+                       F.explode(F.array(_bucket(F.col("ts"), horizon),
+                                         _bucket(F.col("ts"), horizon) + 1)).alias("i_bucket")))
+    return (offered.repartition("i_ads_id", "i_bucket")
+            .dropDuplicates(["i_ads_id", "i_bucket", "impression_id", "impression_ts"]))
 
 
 def attribute_clicks(impressions: DataFrame, clicks: DataFrame,
@@ -59,9 +103,7 @@ def attribute_clicks(impressions: DataFrame, clicks: DataFrame,
     ads_id, impression_ts, click_id, click_ts`` and the extra columns.
     """
     extra = [c for c in impressions.columns if c not in ("id", "ads_id", "ts")]
-    imp = impressions.select(F.col("id").alias("impression_id"), "ads_id",
-                             F.col("ts").alias("impression_ts"), *extra,
-                             _bucket(F.col("ts"), horizon).alias("i_bucket"))
+    imp = _impression_side(impressions, horizon)
     offered = _offered_clicks(clicks, horizon)
     cond = ((imp["ads_id"] == offered["c_ads_id"]) & (imp["i_bucket"] == offered["c_bucket"])
             & _in_horizon(imp["impression_ts"], offered["click_ts"], horizon))
@@ -90,13 +132,8 @@ def last_touch(impressions: DataFrame, clicks: DataFrame,
     """Credit each click to the latest impression of its ad within the horizon
     before it (ties: smallest impression id, NULL id last). One row per click;
     NULL impression columns when nothing qualifies."""
-    clk = clicks.select(F.col("id").alias("click_id"), "ads_id", F.col("ts").alias("click_ts"),
-                        _bucket(F.col("ts"), horizon).alias("c_bucket"))
-    offered = (impressions.where(F.col("ads_id").isNotNull() & F.col("ts").isNotNull())
-               .select(F.col("id").alias("impression_id"), F.col("ads_id").alias("i_ads_id"),
-                       F.col("ts").alias("impression_ts"),
-                       F.explode(F.array(_bucket(F.col("ts"), horizon),
-                                         _bucket(F.col("ts"), horizon) + 1)).alias("i_bucket")))
+    clk = _click_side(clicks, horizon)
+    offered = _offered_impressions(impressions, horizon)
     cond = ((clk["ads_id"] == offered["i_ads_id"]) & (clk["c_bucket"] == offered["i_bucket"])
             & _in_horizon(offered["impression_ts"], clk["click_ts"], horizon))
     joined = clk.join(offered, cond, "left")
@@ -115,12 +152,8 @@ def last_touch(impressions: DataFrame, clicks: DataFrame,
 def unmatched_clicks(impressions: DataFrame, clicks: DataFrame,
                      horizon: dt.timedelta = HORIZON) -> DataFrame:
     """Clicks no impression explains, with reason 'no_ad', 'no_time' or 'no_impression'."""
-    clk = clicks.select(F.col("id").alias("click_id"), "ads_id", F.col("ts").alias("click_ts"),
-                        _bucket(F.col("ts"), horizon).alias("c_bucket"))
-    offered = (impressions.where(F.col("ads_id").isNotNull() & F.col("ts").isNotNull())
-               .select(F.col("ads_id").alias("i_ads_id"), F.col("ts").alias("impression_ts"),
-                       F.explode(F.array(_bucket(F.col("ts"), horizon),
-                                         _bucket(F.col("ts"), horizon) + 1)).alias("i_bucket")))
+    clk = _click_side(clicks, horizon)
+    offered = _offered_impressions(impressions, horizon)
     cond = ((clk["ads_id"] == offered["i_ads_id"]) & (clk["c_bucket"] == offered["i_bucket"])
             & _in_horizon(offered["impression_ts"], clk["click_ts"], horizon))
     missed = clk.join(offered, cond, "left_anti")
