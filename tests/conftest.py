@@ -40,3 +40,9 @@ def small_dir(data_root) -> str:
 @pytest.fixture
 def scratch(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def log_dir(request, data_root) -> str:
+    """The small tables and their copy with NULLs, repeated rows and keys."""
+    return os.path.join(data_root, request.param)

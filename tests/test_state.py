@@ -52,8 +52,8 @@ def _ms(ts):
 
 
 @pytest.fixture(scope="module")
-def messages(small_dir):
-    return _decoded(small_dir)
+def messages(log_dir):
+    return _decoded(log_dir)
 
 
 def _latest(messages, keep=lambda m: True):
@@ -64,23 +64,23 @@ def _latest(messages, keep=lambda m: True):
     return {k: max(v, key=_order) for k, v in by_id.items()}
 
 
-def test_current_state(spark, small_dir, messages):
+def test_current_state(spark, log_dir, messages):
     expected = {k: (m["image"]["email"], m["image"].get("phone"), m["ts_ms"])
                 for k, m in _latest(messages).items() if m["op"] in ("c", "r", "u")}
     got = {r["id"]: (r["email"], r["phone"], _ms(r["ts"]))
-           for r in plans.current_state_customers(spark, small_dir).collect()}
+           for r in plans.current_state_customers(spark, log_dir).collect()}
     assert got == expected
 
 
-def test_state_as_of(spark, small_dir, messages):
+def test_state_as_of(spark, log_dir, messages):
     cut = int(dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc).timestamp() * 1000)
     expected = {k for k, m in _latest(messages, lambda m: m["ts_ms"] is not None and m["ts_ms"] <= cut).items()
                 if m["op"] in ("c", "r", "u")}
-    got = {r["id"] for r in plans.customer_state_as_of(spark, small_dir).collect()}
+    got = {r["id"] for r in plans.customer_state_as_of(spark, log_dir).collect()}
     assert got == expected
 
 
-def test_validity_history(spark, small_dir, messages):
+def test_validity_history(spark, log_dir, messages):
     by_id = defaultdict(dict)
     for m in messages:
         if m["id"] is None or m["ts_ms"] is None:
@@ -97,13 +97,13 @@ def test_validity_history(spark, small_dir, messages):
                 nxt = ordered[i + 1]["ts_ms"] if i + 1 < len(ordered) else None
                 expected.append((ident, m["ts_ms"], nxt))
     got = [(r["id"], _ms(r["valid_from"]), _ms(r["valid_to"]))
-           for r in plans.customer_scd2_history(spark, small_dir).collect()]
+           for r in plans.customer_scd2_history(spark, log_dir).collect()]
     key = lambda t: tuple((x is None, x) for x in t)
     assert sorted(got, key=key) == sorted(expected, key=key)
 
 
-def test_daily_sizes_match_as_of(spark, small_dir, messages):
-    rows = plans.incremental_state_merge(spark, small_dir).collect()
+def test_daily_sizes_match_as_of(spark, log_dir, messages):
+    rows = plans.incremental_state_merge(spark, log_dir).collect()
     assert len(rows) == 14
     for r in rows[::5]:
         end = int(dt.datetime.combine(r["day"], dt.time(23, 59, 59, 999000), dt.timezone.utc).timestamp() * 1000)
@@ -112,7 +112,7 @@ def test_daily_sizes_match_as_of(spark, small_dir, messages):
         assert r["live_customers"] == live
 
 
-def test_resurrections(spark, small_dir, messages):
+def test_resurrections(spark, log_dir, messages):
     by_id = defaultdict(list)
     for m in messages:
         if m["id"] is not None and m["ts_ms"] is not None:
@@ -127,11 +127,11 @@ def test_resurrections(spark, small_dir, messages):
         if later:
             expected[ident] = (ms[deletes[0]]["ts_ms"], later[0]["ts_ms"], len(deletes))
     got = {r["id"]: (_ms(r["first_delete_ts"]), _ms(r["recreate_ts"]), r["deletes"])
-           for r in plans.key_resurrections(spark, small_dir).collect()}
+           for r in plans.key_resurrections(spark, log_dir).collect()}
     assert got == expected
 
 
-def test_update_diffs(spark, small_dir, messages):
+def test_update_diffs(spark, log_dir, messages):
     expected = set()
     for m in messages:
         if m["op"] != "u" or m["after"] is None:
@@ -144,5 +144,5 @@ def test_update_diffs(spark, small_dir, messages):
             if old != new:
                 expected.add((m["partition"], m["offset"], m["after"]["id"], column, old, new))
     got = {(r["partition"], r["offset"], r["id"], r["column_name"], r["old_value"], r["new_value"])
-           for r in plans.update_column_diffs(spark, small_dir).collect()}
+           for r in plans.update_column_diffs(spark, log_dir).collect()}
     assert got == expected

@@ -116,12 +116,14 @@ def capture_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     cum = hist.withColumn("cum", F.sum("n").over(w)).withColumn(
         "total", F.sum("n").over(Window.partitionBy("topic")))
 
-    def nearest_rank(q: float, name: str) -> DataFrame:
-        return (cum.where(F.col("cum") >= F.ceil(F.col("total") * F.lit(q)))
+    def nearest_rank(percent: int, name: str) -> DataFrame:
+        # at least percent% of the lags at or below: cum / total >= percent / 100,
+        # in integers to avoid rounding
+        return (cum.where(F.col("cum") * F.lit(100) >= F.col("total") * F.lit(percent))
                 .groupBy("topic").agg((F.min("lag_ms") / 1000.0).alias(name)))
 
-    return (stats.join(nearest_rank(0.5, "p50_lag_s"), "topic")
-            .join(nearest_rank(0.99, "p99_lag_s"), "topic")
+    return (stats.join(nearest_rank(50, "p50_lag_s"), "topic")
+            .join(nearest_rank(99, "p99_lag_s"), "topic")
             .select("topic", "messages", "min_lag_s", "avg_lag_s", "p50_lag_s", "p99_lag_s",
                     "max_lag_s"))
 

@@ -142,8 +142,8 @@ def address_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current addresses breaking the zip, state or type format rules."""
     addresses = current_state_addresses(spark, tables_dir)
     rules = [
-        ("zip", F.col("zip"), F.col("zip").rlike("^[0-9]{5}$")),
-        ("state", F.col("state"), F.col("state").rlike("^[A-Z]{2}$")),
+        ("zip", F.col("zip"), F.col("zip").rlike(r"\A[0-9]{5}\z")),
+        ("state", F.col("state"), F.col("state").rlike(r"\A[A-Z]{2}\z")),
         ("type", F.col("type"), F.col("type").isin(*ADDRESS_TYPES)),
     ]
     checks = F.array(*[F.struct(F.lit(name).alias("rule"), value.alias("value"),
