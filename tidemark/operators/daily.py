@@ -34,6 +34,7 @@ def daily_live_counts(spark: SparkSession, keyed_changes: DataFrame,
         f"SELECT explode(sequence(date_sub(DATE'{first_day.isoformat()}', 1), "
         f"DATE'{last_day.isoformat()}', INTERVAL 1 DAY)) AS day")
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # ``net`` has one row per calendar day at most: a size fixed by the dates.
     out = (calendar.join(F.broadcast(net), "day", "left")
            .select("day",
                    F.sum(F.coalesce("net", F.lit(0))).over(running).cast("bigint").alias("live_customers"),

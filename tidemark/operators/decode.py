@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from tidemark.functions import avro
 from tidemark.functions.frames import (BAD_MAGIC, OK, TOMBSTONE, TOO_SHORT, frame_body,
                                        frame_schema_id, frame_status)
-from tidemark.sources.registry import MAX_REGISTRY_ENTRIES, schemas_by_id
+from tidemark.sources.registry import bounded_registry, schemas_by_id
 
 UNKNOWN_SCHEMA = "unknown_schema"
 BAD_BODY = "bad_body"
@@ -58,10 +58,8 @@ def resolve_schemas(split: DataFrame, writer_schemas: DataFrame) -> DataFrame:
     and broadcast after its size is checked (it grows with schema versions,
     not with the log), so the log itself is never shuffled.
     """
-    registry = schemas_by_id(writer_schemas).withColumnRenamed("id", "schema_id")
-    if registry.limit(MAX_REGISTRY_ENTRIES + 1).count() > MAX_REGISTRY_ENTRIES:
-        raise ValueError("writer-schema registry too large to broadcast")
-    return (split.join(F.broadcast(registry), "schema_id", "left")
+    registry = bounded_registry(schemas_by_id(writer_schemas).withColumnRenamed("id", "schema_id"))
+    return (split.join(registry, "schema_id", "left")
             .withColumn("found", F.col("schema").isNotNull()))
 
 

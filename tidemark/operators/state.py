@@ -69,13 +69,13 @@ def state_as_of(changes: DataFrame, row_schema: T.StructType, as_of, key_field:
 
 
 def validity_history(changes: DataFrame, row_schema: T.StructType, key_field: str = "id",
-                     bucket_seconds: int = 86_400) -> DataFrame:
+                     bucket_seconds: int = 3_600) -> DataFrame:
     """One row per version: the image of each create, read or update, valid
     from its time until the next change of the same key (any op).
 
     Changes without a time are left out; changes equal in key, op, time and
-    image count once. The next change is found per ``(key, day)`` and across
-    day edges (see :mod:`tidemark.operators.sequence`), so a key with a very
+    image count once. The next change is found per ``(key, hour)`` and across
+    hour edges (see :mod:`tidemark.operators.sequence`), so a key with a very
     long history is spread over many tasks.
     """
     keyed = keyed_changes(changes.where(F.col("ts_ms").isNotNull()), key_field)

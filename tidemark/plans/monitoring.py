@@ -17,6 +17,7 @@ from tidemark.operators.schemas import compatibility_report
 from tidemark.plans.inputs import Inputs, job_folder
 from tidemark.sinks.tables import read_table, write_batch
 from tidemark.sources.message_log import distinct_messages
+from tidemark.sources.registry import bounded_registry
 
 
 def _all_logs(inputs: Inputs, columns=("key", "value", "topic", "partition", "offset",
@@ -168,11 +169,11 @@ def schema_version_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     usage = framed.groupBy("topic", "schema_id").agg(
         F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"))
-    registry = inputs.writer_schemas().select(
-        F.col("id").alias("r_id"), F.col("subject"), F.col("version"))
+    registry = bounded_registry(inputs.writer_schemas().select(
+        F.col("id").alias("r_id"), F.col("subject"), F.col("version")))
     cond = (usage["schema_id"] == registry["r_id"]) & (
         registry["subject"] == F.concat(usage["topic"], F.lit("-value")))
-    return (usage.join(F.broadcast(registry), cond, "left")
+    return (usage.join(registry, cond, "left")
             .select("topic", "schema_id", "subject", "version", "messages", "first_seen", "last_seen"))
 
 

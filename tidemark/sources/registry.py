@@ -40,3 +40,10 @@ def schema_map(writer_schemas: DataFrame,
     if len(rows) > max_entries:
         raise ValueError(f"writer-schema registry exceeds {max_entries} entries")
     return {int(r["id"]): r["schema"] for r in rows}
+
+
+def bounded_registry(writer_schemas: DataFrame, max_entries: int = MAX_REGISTRY_ENTRIES) -> DataFrame:
+    """The registry listing, broadcast for joins once its size is checked."""
+    if writer_schemas.limit(max_entries + 1).count() > max_entries:
+        raise ValueError(f"writer-schema registry exceeds {max_entries} entries")
+    return F.broadcast(writer_schemas)

@@ -24,6 +24,8 @@ from tidemark.operators.changelog import avro_envelopes, json_envelopes
 from tidemark.operators.quality import freshness_check
 from tidemark.sinks.tables import read_table, write_batch
 
+MAX_CAPTURED_TABLES = 100_000
+
 
 def latest_change_times(batch: DataFrame, schemas: Mapping[int, str],
                         formats: Mapping[str, str]) -> DataFrame:
@@ -47,8 +49,11 @@ def start_freshness_stream(log_stream: DataFrame, captured_tables: DataFrame,
     """Start the stream; the freshness table is ``<folder>/freshness`` (one
     snapshot per micro-batch, the latest being current)."""
     spark: SparkSession = log_stream.sparkSession
-    formats = {r["topic"]: r["value_format"] for r in
-               captured_tables.select("topic", "value_format").collect()}
+    # The listing of captured tables is configuration: one row per table.
+    listed = captured_tables.select("topic", "value_format").limit(MAX_CAPTURED_TABLES + 1).collect()
+    if len(listed) > MAX_CAPTURED_TABLES:
+        raise ValueError(f"more than {MAX_CAPTURED_TABLES} captured tables listed")
+    formats = {r["topic"]: r["value_format"] for r in listed}
     partial_path = os.path.join(folder, "latest_partials")
     result_path = os.path.join(folder, "freshness")
 
