@@ -45,6 +45,8 @@ def read_long(buf: bytes, pos: int) -> tuple[int, int]:
         b = buf[pos]
     except IndexError:
         raise AvroDecodeError("body ends inside a number") from None
+    if b < 0x80:  # one-byte numbers: lengths, union branches, small values
+        return (b >> 1) ^ -(b & 1), pos + 1
     pos += 1
     n = b & 0x7F
     shift = 7
@@ -197,21 +199,18 @@ class _Compiler:
         fields = []
         for field in schema.get("fields", []):
             fields.append((field["name"], self.compile(field["type"], ns)))
-
-        def read_record(buf, pos):
-            out = {}
-            for name, reader in fields:
-                out[name], pos = reader(buf, pos)
-            return out, pos
+        read_record = _record_reader(fields)
         cell[0] = read_record
         return read_record
 
     def _union(self, branches: list, namespace: str | None) -> Reader:
         readers = [self.compile(b, namespace) for b in branches]
 
+        count = len(readers)
+
         def read_union(buf, pos):
             index, pos = read_long(buf, pos)
-            if index < 0 or index >= len(readers):
+            if index < 0 or index >= count:
                 raise AvroDecodeError("union branch out of range")
             return readers[index](buf, pos)
         return read_union
@@ -289,6 +288,21 @@ class _Compiler:
         return base
 
 
+def _record_reader(fields: list[tuple[str, Reader]]) -> Reader:
+    """A reader for one record type, written out field by field.
+
+    The generated function reads the fields in order into locals and builds
+    the dict once, which avoids a loop and a dict update per field.
+    """
+    namespace = {f"r{i}": reader for i, (_, reader) in enumerate(fields)}
+    lines = ["def read_record(buf, pos):"]
+    lines += [f"    v{i}, pos = r{i}(buf, pos)" for i in range(len(fields))]
+    items = ", ".join(f"{json.dumps(name)}: v{i}" for i, (name, _) in enumerate(fields))
+    lines.append(f"    return {{{items}}}, pos")
+    exec("\n".join(lines), namespace)
+    return namespace["read_record"]
+
+
 def _decimal_text(raw: bytes, scale: int) -> str:
     unscaled = int.from_bytes(raw, "big", signed=True) if raw else 0
     return str(decimal.Decimal(unscaled).scaleb(-scale))
