@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     # JVM heap, so large state spills to local disk instead of failing.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Commit only each batch's state changes, not a full snapshot per batch.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.showConsoleProgress": "false",
 }
 
