@@ -33,6 +33,14 @@ def parse_envelope(text: Column | str, row_schema: T.StructType) -> Column:
     return F.from_json(col, envelope_schema(row_schema))
 
 
+def parsed_once(envelope: Column) -> Column:
+    """The parsed envelope as a generated column (``explode`` of a one-element
+    array). Filters on its fields then stay above the generator instead of
+    being pushed into the parser, which would parse each record once per
+    filtered field."""
+    return F.explode(F.array(envelope))
+
+
 def millis_to_timestamp(ts_ms: Column | str) -> Column:
     """Epoch milliseconds to a timestamp, exactly (no floating point)."""
     col = F.col(ts_ms) if isinstance(ts_ms, str) else ts_ms

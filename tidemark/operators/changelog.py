@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.envelope import change_row_columns, millis_to_timestamp, parse_envelope
+from tidemark.functions.envelope import (change_row_columns, millis_to_timestamp, parse_envelope,
+                                         parsed_once)
 from tidemark.functions.frames import OK, TOMBSTONE
 from tidemark.operators.decode import decode_frames
 from tidemark.sources.message_log import distinct_messages, route_topic
@@ -39,8 +40,8 @@ def avro_envelopes(log: DataFrame, schemas: Mapping[int, str], row_schema: T.Str
     if dedup:
         log = distinct_messages(log)
     decoded = decode_frames(log, schemas, keep=keep)
-    return (decoded.withColumn("env", parse_envelope("record_json", row_schema))
-            .drop("record_json"))
+    return decoded.select(*keep, "status", "schema_id", "reason",
+                          parsed_once(parse_envelope("record_json", row_schema)).alias("env"))
 
 
 def avro_changes(log: DataFrame, schemas: Mapping[int, str], row_schema: T.StructType,
@@ -77,7 +78,8 @@ def json_envelopes(log: DataFrame, row_schema: T.StructType,
     """Parse UTF-8 JSON change envelopes; ``env`` is NULL-filled for invalid JSON."""
     if dedup:
         log = distinct_messages(log)
-    return log.select(*keep, parse_envelope(F.col("value").cast("string"), row_schema).alias("env"))
+    return log.select(*keep, parsed_once(parse_envelope(F.col("value").cast("string"), row_schema))
+                      .alias("env"))
 
 
 def json_change_log(log: DataFrame, row_schema: T.StructType, keyed_deletes: bool = False,
