@@ -82,15 +82,14 @@ def _click_side(clicks: DataFrame, horizon: dt.timedelta) -> DataFrame:
 
 
 def _offered_impressions(impressions: DataFrame, horizon: dt.timedelta) -> DataFrame:
-    """Each distinct impression under the click buckets it can explain: its
-    own and the next one."""
-    offered = (impressions.where(F.col("ads_id").isNotNull() & F.col("ts").isNotNull())
-               .select(F.col("id").alias("impression_id"), F.col("ads_id").alias("i_ads_id"),
-                       F.col("ts").alias("impression_ts"),
-                       F.explode(F.array(_bucket(F.col("ts"), horizon),
-                                         _bucket(F.col("ts"), horizon) + 1)).alias("i_bucket")))
-    return (offered.repartition("i_ads_id", "i_bucket")
-            .dropDuplicates(["i_ads_id", "i_bucket", "impression_id", "impression_ts"]))
+    """Each impression under the click buckets it can explain: its own and the
+    next one. Repeated impressions need no removal here: they only decide
+    whether a click has a candidate and which candidate is latest."""
+    return (impressions.where(F.col("ads_id").isNotNull() & F.col("ts").isNotNull())
+            .select(F.col("id").alias("impression_id"), F.col("ads_id").alias("i_ads_id"),
+                    F.col("ts").alias("impression_ts"),
+                    F.explode(F.array(_bucket(F.col("ts"), horizon),
+                                      _bucket(F.col("ts"), horizon) + 1)).alias("i_bucket")))
 
 
 def attribute_clicks(impressions: DataFrame, clicks: DataFrame,
