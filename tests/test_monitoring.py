@@ -175,3 +175,25 @@ def test_freshness(spark, log_dir, avro, json_logs):
         assert ms in latest.values()
         assert abs(r["lag_minutes"] - (as_of - ms) / 60000) < 1e-9
         assert r["passed"] == (r["lag_minutes"] <= r["max_age_minutes"])
+
+
+def test_quarantine_rate(spark, log_dir, avro):
+    expected = defaultdict(Counter)
+    for m in avro:
+        key = (m["topic"], m["broker_us"] // 3_600_000_000)
+        expected[key]["frames"] += 1
+        reason = m["reason"]
+        if reason == "tombstone":
+            expected[key]["tombstones"] += 1
+        elif reason is None:
+            expected[key]["decoded"] += 1
+        else:
+            expected[key][reason] += 1
+    rows = monitoring.quarantine_rate_hourly(spark, log_dir).collect()
+    assert len(rows) == len(expected)
+    for r in rows:
+        want = expected[(r["topic"], _us(r["hour"]) // 3_600_000_000)]
+        for col in ("frames", "tombstones", "decoded", "too_short", "bad_magic", "unknown_schema", "bad_body"):
+            assert r[col] == want[col], col
+        failed = sum(want[c] for c in ("too_short", "bad_magic", "unknown_schema", "bad_body"))
+        assert abs(r["failed_share"] - failed / want["frames"]) < 1e-12

@@ -238,3 +238,20 @@ def sampled_change_audit(spark: SparkSession, tables_dir: str, fraction: float =
                           catalog.CUSTOMERS_TEXT, keep=("topic", "partition", "offset"))
     sample = bernoulli_sample(log, ["topic", "partition", "offset"], fraction, seed)
     return sample.select("op", "id", "first_name", "last_name", "email", "ts")
+
+
+def quarantine_rate_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per Avro topic and broker hour: frames, tombstones, decoded frames,
+    failures by reason and the failed share -- the alert signal for a
+    producer writing frames the registry cannot explain."""
+    inputs = Inputs(spark, tables_dir)
+    frames = decode.decode_frames(distinct_messages(inputs.change_frames()), inputs.schema_map(),
+                                  keep=("topic", "timestamp"))
+    failed = F.col("reason").isNotNull()
+    counts = [F.count(F.lit(1)).alias("frames"),
+              F.count(F.when(F.col("status") == TOMBSTONE, F.lit(1))).alias("tombstones"),
+              F.count(F.when((F.col("status") == OK) & ~failed, F.lit(1))).alias("decoded")]
+    counts += [F.count(F.when(F.col("reason") == r, F.lit(1))).alias(r) for r in decode.FAILURE_REASONS]
+    counts.append(F.count(F.when(failed, F.lit(1))).alias("_failed"))
+    hourly = frames.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour")).agg(*counts)
+    return (hourly.withColumn("failed_share", F.col("_failed") / F.col("frames")).drop("_failed"))
