@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions import avro
-from tidemark.functions.frames import (BAD_MAGIC, OK, TOMBSTONE, TOO_SHORT, frame_body,
+from tidemark.functions.frames import (BAD_MAGIC, HEADER_BYTES, OK, TOO_SHORT, frame_body,
                                        frame_schema_id, frame_status)
 from tidemark.sources.registry import bounded_registry, schemas_by_id
 
@@ -70,14 +70,16 @@ def _string_type_like(arrow_type: pa.DataType) -> pa.DataType:
 
 def decode_avro(df: DataFrame, schemas: Mapping[int, str], id_col: str = "schema_id",
                 body_col: str = "body", json_col: str = "record_json",
-                error_col: str = "decode_error") -> DataFrame:
-    """Decode ``body_col`` with the writer schema named by ``id_col``.
+                error_col: str = "decode_error", body_offset: int = 0) -> DataFrame:
+    """Decode ``body_col`` (from byte ``body_offset`` on) with the writer schema
+    named by ``id_col``.
 
     Appends ``json_col`` (the record as JSON text) and ``error_col``
-    ('unknown_schema' or 'bad_body'); both are NULL where the body is NULL.
-    ``schemas`` is the size-checked registry map from
+    ('unknown_schema' or 'bad_body'); both are NULL where the body or the id
+    is NULL. ``schemas`` is the size-checked registry map from
     :func:`tidemark.sources.registry.schema_map`. Keep only the columns needed
-    downstream before calling: every kept column crosses into Python.
+    downstream before calling: every kept column crosses into Python. Passing
+    a whole frame with ``body_offset`` avoids sending its body twice.
     """
     registry = {int(k): v for k, v in schemas.items()}
     names = df.columns
@@ -93,7 +95,7 @@ def decode_avro(df: DataFrame, schemas: Mapping[int, str], id_col: str = "schema
             texts: list = []
             errors: list = []
             for schema_id, body in zip(ids, bodies):
-                if body is None:
+                if body is None or schema_id is None:
                     texts.append(None)
                     errors.append(None)
                     continue
@@ -106,7 +108,7 @@ def decode_avro(df: DataFrame, schemas: Mapping[int, str], id_col: str = "schema
                         continue
                     reader = readers[schema_id] = avro.compile_schema(text)
                 try:
-                    texts.append(avro.to_json(reader(body)))
+                    texts.append(avro.to_json(reader(body[body_offset:] if body_offset else body)))
                     errors.append(None)
                 except avro.AvroDecodeError:
                     texts.append(None)
@@ -128,8 +130,10 @@ def decode_frames(log: DataFrame, schemas: Mapping[int, str],
     ``reason`` -- NULL for tombstones and decoded frames, otherwise the first
     failing check of :data:`FAILURE_REASONS`.
     """
-    parts = with_frame_parts(log).select(*keep, "status", "schema_id", "body")
-    decoded = decode_avro(parts, schemas)
+    status = frame_status("value")
+    parts = log.select(*keep, *([] if "value" in keep else ["value"]), status.alias("status"),
+                       F.when(status == F.lit(OK), frame_schema_id("value")).alias("schema_id"))
+    decoded = decode_avro(parts, schemas, body_col="value", body_offset=HEADER_BYTES)
     reason = (F.when(F.col("status").isin(TOO_SHORT, BAD_MAGIC), F.col("status"))
               .otherwise(F.col("decode_error")))
     return decoded.select(*keep, "status", "schema_id", "record_json", reason.alias("reason"))
@@ -156,9 +160,8 @@ def decode_keys(df: DataFrame, schemas: Mapping[int, str], key: str = "key",
     is NULL, badly framed or does not decode."""
     status = frame_status(key)
     ok = status == F.lit(OK)
-    parts = (df.withColumn("_key_id", F.when(ok, frame_schema_id(key)))
-             .withColumn("_key_body", F.when(ok, frame_body(key))))
-    decoded = decode_avro(parts, schemas, id_col="_key_id", body_col="_key_body",
-                          json_col=json_col, error_col=error_col)
+    parts = df.withColumn("_key_id", F.when(ok, frame_schema_id(key)))
+    decoded = decode_avro(parts, schemas, id_col="_key_id", body_col=key,
+                          json_col=json_col, error_col=error_col, body_offset=HEADER_BYTES)
     return (decoded.withColumn(error_col, F.when(ok, F.col(error_col)).otherwise(status))
-            .drop("_key_id", "_key_body"))
+            .drop("_key_id"))
