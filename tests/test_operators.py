@@ -74,3 +74,16 @@ def test_jdbc_batches_are_written_once(spark, scratch):
     write(second, 1)  # a retried micro-batch replaces its earlier attempt
     back = jdbc.read_jdbc_table(spark, "events_out", url, props)
     assert sorted((r[0], r[1]) for r in back.collect()) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_console_batches_are_printed_whole(spark):
+    import io
+
+    from tidemark.sinks.console import show_batch
+    long_text = "x" * 5000  # made-up long value
+    df = spark.createDataFrame([(1, long_text), (2, None)], "n long, s string")
+    out = io.StringIO()
+    show_batch(df, 7, out)
+    lines = out.getvalue().splitlines()
+    assert lines[0] == "-------- batch 7 --------"
+    assert len(lines) == 3 and long_text in lines[1]
