@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import catalog
-from tidemark.functions.envelope import millis_to_timestamp
 from tidemark.functions.frames import OK
 from tidemark.operators import decode
 from tidemark.operators.changelog import avro_changes, json_envelopes

@@ -9,11 +9,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import work_path
-from tidemark.sources.message_log import read_message_log
+from tidemark.sources.message_log import read_message_log, topic_of_table
 from tidemark.sources.registry import read_writer_schemas, schema_map
 
-# Deployment settings: capture namespace and the allowed lateness and
-# attribution horizon of the ad-tracking streams.
+# Names of the message-log tables in an input folder, and the topic of the
+# products table (captured, though not listed among the captured tables).
 AVRO_LOG = "change_frames"
 IMPRESSION_LOG = "impression_events"
 CLICK_LOG = "click_events"
@@ -57,7 +57,6 @@ class Inputs:
         return self.table("captured_tables")
 
     def topic(self, table_name: str) -> str:
-        from tidemark.sources.message_log import topic_of_table
         return topic_of_table(self.captured_tables(), table_name)
 
 
