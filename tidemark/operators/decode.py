@@ -81,13 +81,15 @@ def decode_avro(df: DataFrame, schemas: Mapping[int, str], id_col: str = "schema
     downstream before calling: every kept column crosses into Python. Passing
     a whole frame with ``body_offset`` avoids sending its body twice.
     """
-    registry = {int(k): v for k, v in schemas.items()}
+    # Shipped once per executor, not with every task.
+    shared = df.sparkSession.sparkContext.broadcast({int(k): v for k, v in schemas.items()})
     names = df.columns
     id_index, body_index = names.index(id_col), names.index(body_col)
     out_schema = T.StructType(df.schema.fields + [
         T.StructField(json_col, T.StringType()), T.StructField(error_col, T.StringType())])
 
     def run(batches):
+        registry = shared.value
         readers: dict[int, object] = {}
         for batch in batches:
             ids = batch.column(id_index).to_pylist()

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A registry holds one entry per subject version; this bound keeps the listing
-# that is shipped to every decoding task small whatever the log size.
+# A registry holds one entry per subject version; these bounds keep the
+# listing that is broadcast to every executor small whatever the log size.
 MAX_REGISTRY_ENTRIES = 100_000
+MAX_REGISTRY_BYTES = 64 * 1024 * 1024
 
 
 def read_writer_schemas(spark: SparkSession, path: str) -> DataFrame:
@@ -36,10 +37,11 @@ def schema_map(writer_schemas: DataFrame,
     with data, and must stay far below ``max_entries``.
     """
     by_id = schemas_by_id(writer_schemas)
-    rows = by_id.limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        raise ValueError(f"writer-schema registry exceeds {max_entries} entries")
-    return {int(r["id"]): r["schema"] for r in rows}
+    size = by_id.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("schema")).alias("bytes")).first()
+    if size["n"] > max_entries or (size["bytes"] or 0) > MAX_REGISTRY_BYTES:
+        raise ValueError(f"writer-schema registry exceeds {max_entries} entries or "
+                         f"{MAX_REGISTRY_BYTES} bytes")
+    return {int(r["id"]): r["schema"] for r in by_id.collect()}
 
 
 def bounded_registry(writer_schemas: DataFrame, max_entries: int = MAX_REGISTRY_ENTRIES) -> DataFrame:
