@@ -40,7 +40,10 @@ def test_no_nested_loops_in_attribution(spark, small_dir):
 
 
 def test_records_parsed_once(spark, small_dir):
-    plan = _plan(state.current_state_customers(spark, small_dir))
+    # Avro records are fitted to the reader schema while decoding: no JSON at all.
+    assert "from_json" not in _plan(state.current_state_customers(spark, small_dir))
+    # JSON envelopes are parsed once, above which the field filters stay.
+    plan = _plan(attribution.ctr_by_ad(spark, small_dir))
     filters = [line for line in plan.splitlines() if line.startswith("Condition")]
     assert not any("from_json" in line for line in filters)
     assert "Generate" in plan

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.envelope import (change_row_columns, millis_to_timestamp, parse_envelope,
-                                         parsed_once)
+from tidemark.functions.envelope import (change_row_columns, envelope_schema, millis_to_timestamp,
+                                         parse_envelope, parsed_once)
+from tidemark.functions.fitting import can_fit
 from tidemark.functions.frames import OK, TOMBSTONE
 from tidemark.operators.decode import decode_frames
 from tidemark.sources.message_log import distinct_messages, route_topic
@@ -39,6 +40,10 @@ def avro_envelopes(log: DataFrame, schemas: Mapping[int, str], row_schema: T.Str
         log = route_topic(log, topic)
     if dedup:
         log = distinct_messages(log)
+    envelope = envelope_schema(row_schema)
+    if can_fit(envelope):
+        decoded = decode_frames(log, schemas, keep=keep, reader=envelope)
+        return decoded.select(*keep, "status", "schema_id", "reason", F.col("record_json").alias("env"))
     decoded = decode_frames(log, schemas, keep=keep)
     return decoded.select(*keep, "status", "schema_id", "reason",
                           parsed_once(parse_envelope("record_json", row_schema)).alias("env"))

@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pyspark.sql.pandas.types import to_arrow_type
+
 from tidemark.functions import avro
+from tidemark.functions.fitting import compile_fitter
 from tidemark.functions.frames import (BAD_MAGIC, HEADER_BYTES, OK, TOO_SHORT, frame_body,
                                        frame_schema_id, frame_status)
 from tidemark.sources.registry import bounded_registry, schemas_by_id
@@ -70,7 +73,8 @@ def _string_type_like(arrow_type: pa.DataType) -> pa.DataType:
 
 def decode_avro(df: DataFrame, schemas: Mapping[int, str], id_col: str = "schema_id",
                 body_col: str = "body", json_col: str = "record_json",
-                error_col: str = "decode_error", body_offset: int = 0) -> DataFrame:
+                error_col: str = "decode_error", body_offset: int = 0,
+                reader: T.StructType | None = None) -> DataFrame:
     """Decode ``body_col`` (from byte ``body_offset`` on) with the writer schema
     named by ``id_col``.
 
@@ -80,17 +84,25 @@ def decode_avro(df: DataFrame, schemas: Mapping[int, str], id_col: str = "schema
     :func:`tidemark.sources.registry.schema_map`. Keep only the columns needed
     downstream before calling: every kept column crosses into Python. Passing
     a whole frame with ``body_offset`` avoids sending its body twice.
+
+    With a ``reader`` struct type the record is fitted to it directly (see
+    :mod:`tidemark.functions.fitting`) and ``json_col`` holds that struct
+    instead of JSON text.
     """
     # Shipped once per executor, not with every task.
     shared = df.sparkSession.sparkContext.broadcast({int(k): v for k, v in schemas.items()})
     names = df.columns
     id_index, body_index = names.index(id_col), names.index(body_col)
+    out_type = reader if reader is not None else T.StringType()
     out_schema = T.StructType(df.schema.fields + [
-        T.StructField(json_col, T.StringType()), T.StructField(error_col, T.StringType())])
+        T.StructField(json_col, out_type), T.StructField(error_col, T.StringType())])
+    arrow_type = to_arrow_type(reader) if reader is not None else None
 
     def run(batches):
         registry = shared.value
         readers: dict[int, object] = {}
+        fit = compile_fitter(reader) if reader is not None else None
+        render = fit if fit is not None else avro.to_json
         for batch in batches:
             ids = batch.column(id_index).to_pylist()
             bodies = batch.column(body_index).to_pylist()
@@ -101,41 +113,43 @@ def decode_avro(df: DataFrame, schemas: Mapping[int, str], id_col: str = "schema
                     texts.append(None)
                     errors.append(None)
                     continue
-                reader = readers.get(schema_id)
-                if reader is None:
+                read = readers.get(schema_id)
+                if read is None:
                     text = registry.get(schema_id)
                     if text is None:
                         texts.append(None)
                         errors.append(UNKNOWN_SCHEMA)
                         continue
-                    reader = readers[schema_id] = avro.compile_schema(text)
+                    read = readers[schema_id] = avro.compile_schema(text)
                 try:
-                    texts.append(avro.to_json(reader(body[body_offset:] if body_offset else body)))
+                    texts.append(render(read(body[body_offset:] if body_offset else body)))
                     errors.append(None)
                 except avro.AvroDecodeError:
                     texts.append(None)
                     errors.append(BAD_BODY)
             string_type = _string_type_like(batch.column(body_index).type)
+            records = pa.array(texts, arrow_type if arrow_type is not None else string_type)
             yield pa.RecordBatch.from_arrays(
-                list(batch.columns) + [pa.array(texts, string_type),
-                                       pa.array(errors, string_type)],
+                list(batch.columns) + [records, pa.array(errors, string_type)],
                 names=list(batch.schema.names) + [json_col, error_col])
 
     return df.mapInArrow(run, out_schema)
 
 
 def decode_frames(log: DataFrame, schemas: Mapping[int, str],
-                  keep: tuple[str, ...] = ("topic", "partition", "offset", "timestamp")) -> DataFrame:
+                  keep: tuple[str, ...] = ("topic", "partition", "offset", "timestamp"),
+                  reader: T.StructType | None = None) -> DataFrame:
     """Validate, split and decode every message of a log in one pass.
 
-    Output: ``keep`` columns, ``status``, ``schema_id``, ``record_json`` and
-    ``reason`` -- NULL for tombstones and decoded frames, otherwise the first
-    failing check of :data:`FAILURE_REASONS`.
+    Output: ``keep`` columns, ``status``, ``schema_id``, ``record_json`` (JSON
+    text, or the record fitted to ``reader``) and ``reason`` -- NULL for
+    tombstones and decoded frames, otherwise the first failing check of
+    :data:`FAILURE_REASONS`.
     """
     status = frame_status("value")
     parts = log.select(*keep, *([] if "value" in keep else ["value"]), status.alias("status"),
                        F.when(status == F.lit(OK), frame_schema_id("value")).alias("schema_id"))
-    decoded = decode_avro(parts, schemas, body_col="value", body_offset=HEADER_BYTES)
+    decoded = decode_avro(parts, schemas, body_col="value", body_offset=HEADER_BYTES, reader=reader)
     reason = (F.when(F.col("status").isin(TOO_SHORT, BAD_MAGIC), F.col("status"))
               .otherwise(F.col("decode_error")))
     return decoded.select(*keep, "status", "schema_id", "record_json", reason.alias("reason"))
