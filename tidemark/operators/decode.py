@@ -171,13 +171,16 @@ def quarantine(log: DataFrame, schemas: Mapping[int, str]) -> DataFrame:
 
 
 def decode_keys(df: DataFrame, schemas: Mapping[int, str], key: str = "key",
-                json_col: str = "key_json", error_col: str = "key_error") -> DataFrame:
-    """Decode framed Avro keys like values; ``key_json`` is NULL when the key
-    is NULL, badly framed or does not decode."""
+                json_col: str = "key_json", error_col: str = "key_error",
+                reader: T.StructType | None = None) -> DataFrame:
+    """Decode framed Avro keys like values; ``key_json`` (JSON text, or the key
+    fitted to ``reader``) is NULL when the key is NULL, badly framed or does
+    not decode."""
     status = frame_status(key)
     ok = status == F.lit(OK)
     parts = df.withColumn("_key_id", F.when(ok, frame_schema_id(key)))
     decoded = decode_avro(parts, schemas, id_col="_key_id", body_col=key,
-                          json_col=json_col, error_col=error_col, body_offset=HEADER_BYTES)
+                          json_col=json_col, error_col=error_col, body_offset=HEADER_BYTES,
+                          reader=reader)
     return (decoded.withColumn(error_col, F.when(ok, F.col(error_col)).otherwise(status))
             .drop("_key_id"))

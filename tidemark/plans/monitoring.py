@@ -205,8 +205,8 @@ def key_mismatch_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     good = env.where((F.col("status") == OK) & F.col("reason").isNull())
     image_id = F.when(F.col("env.op") == "d", F.col("env.before.id")).otherwise(F.col("env.after.id"))
     keyed = decode.decode_keys(good.select("topic", "partition", "offset", "key",
-                                           image_id.alias("image_id")), schemas)
-    key_id = F.from_json("key_json", catalog.KEY)["id"]
+                                           image_id.alias("image_id")), schemas, reader=catalog.KEY)
+    key_id = F.col("key_json")["id"]
     checked = keyed.select("topic", "partition", "offset", key_id.alias("key_id"), "image_id")
     problem = (F.when(F.col("key_id").isNull(), F.lit("bad_key"))
                .when(~F.col("key_id").eqNullSafe(F.col("image_id")), F.lit("mismatch")))
