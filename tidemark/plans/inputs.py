@@ -1,5 +1,5 @@
 """Where a deployment's inputs live: one folder holding the message logs and
-the small reference tables as Parquet, named after the table."""
+the small lookup tables as Parquet, named after the table."""
 
 from __future__ import annotations
 
