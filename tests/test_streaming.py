@@ -76,3 +76,24 @@ def test_change_log_stream_equals_batch_across_restart(spark, small_dir, scratch
     batch = changelogs.customer_change_log(spark, small_dir)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_impression_dedup_one_row_per_id(spark, scratch):
+    from tidemark.streaming.dedup import unique_impressions
+
+    def msg(offset, ident, ts_ms):
+        # made-up impression envelopes; one delivery of id 2 has a quoted time
+        value = json.dumps({"before": None, "op": "c", "ts_ms": ts_ms,
+                            "after": {"id": ident, "ads_id": "ad-1", "placement": "feed"}})
+        return (None, value.encode(), "imp", 0, offset, DAY, 0)
+
+    land = os.path.join(scratch, "land")
+    t = int(DAY.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    batches = [[msg(0, 1, t), msg(1, 2, "x"), msg(2, 1, t)], [msg(3, 2, t + 5), msg(4, 3, t + 9), msg(5, 1, t)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(land, f"b{i}"))
+    out = os.path.join(scratch, "out")
+    start_parquet_sink(unique_impressions(stream_message_log(spark, os.path.join(land, "*"), 1)),
+                       out, os.path.join(scratch, "ckpt")).awaitTermination()
+    ids = sorted(r["id"] for r in spark.read.parquet(out).collect())
+    assert ids == [1, 2, 3]

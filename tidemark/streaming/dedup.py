@@ -3,8 +3,7 @@
 Repeated deliveries of an impression are dropped with state bounded by a
 watermark on the change time: an id is remembered until the watermark passes
 its time plus the allowed lateness, after which a copy could no longer be
-told apart from late data anyway. Impressions without a time (a small
-remainder of malformed messages) are deduplicated without a time bound.
+told apart from late data anyway.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ def unique_impressions(impression_log: DataFrame, lateness: str = DEDUP_LATENESS
     events = (changes.where(F.col("op").isin("c", "r") & F.col("after.id").isNotNull())
               .select(F.col("after.id").alias("id"), F.col("after.ads_id").alias("ads_id"),
                       F.col("after.placement").alias("placement"), "ts"))
-    timed = (events.where(F.col("ts").isNotNull()).withWatermark("ts", lateness)
-             .dropDuplicatesWithinWatermark(["id"]))
-    untimed = events.where(F.col("ts").isNull()).dropDuplicates(["id"])
-    return timed.unionByName(untimed)
+    # One dedup over all rows, so an id never appears twice even when some of
+    # its deliveries lack a time.
+    return events.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["id"])
