@@ -6,6 +6,8 @@ returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from tidemark import catalog
 from tidemark.functions.frames import OK
 from tidemark.operators import decode
 from tidemark.operators.changelog import avro_changes, json_envelopes
-from tidemark.plans.inputs import Inputs
+from tidemark.plans.inputs import Inputs, job_folder
+from tidemark.sinks.tables import fan_out, read_table, write_batch
 from tidemark.sources.message_log import distinct_messages, route_topic
 from tidemark.sources.typed_topic import read_typed_topic
 
@@ -59,9 +62,25 @@ def avro_mixed_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every non-NULL message that cannot be decoded, with the first failing reason."""
+    """Decode the whole Avro log once: decodable records flow on to their own
+    table and every non-NULL message that cannot be decoded goes, with the
+    first failing reason, to the quarantine table, which is returned."""
     inputs = Inputs(spark, tables_dir)
-    return decode.quarantine(distinct_messages(inputs.change_frames()), inputs.schema_map())
+    log = distinct_messages(inputs.change_frames())
+    decoded = decode.decode_frames(log, inputs.schema_map(),
+                                   keep=("topic", "partition", "offset", "value"))
+    folder = job_folder(spark, "frames_quarantine")
+    records_path = os.path.join(folder, "decoded_frames")
+    quarantine_path = os.path.join(folder, "frames_quarantine")
+    fan_out(decoded, [
+        lambda b: write_batch(b.where((F.col("status") == OK) & F.col("reason").isNull())
+                              .select("topic", "partition", "offset", "schema_id", "record_json"),
+                              records_path, 0),
+        lambda b: write_batch(b.where(F.col("reason").isNotNull())
+                              .select("topic", "partition", "offset", "reason", "value"),
+                              quarantine_path, 0),
+    ])
+    return read_table(spark, quarantine_path).select("topic", "partition", "offset", "reason", "value")
 
 
 def topic_routing(spark: SparkSession, tables_dir: str, table_name: str = "addresses") -> DataFrame:
