@@ -97,3 +97,19 @@ def test_impression_dedup_one_row_per_id(spark, scratch):
                        out, os.path.join(scratch, "ckpt")).awaitTermination()
     ids = sorted(r["id"] for r in spark.read.parquet(out).collect())
     assert ids == [1, 2, 3]
+
+
+def test_json_change_log_stream_equals_batch(spark, small_dir, scratch):
+    from tidemark.plans.changelogs import impression_change_log
+    from tidemark.streaming.changelog import start_json_change_log_stream
+    log = read_message_log(spark, os.path.join(small_dir, "impression_events.parquet"))
+    ordered = log.withColumn("_part", F.ntile(2).over(Window.orderBy("timestamp", "partition", "offset")))
+    land, table, ckpt = (os.path.join(scratch, n) for n in ("land", "impressions_cdc", "ckpt"))
+    for part in (1, 2):  # land half, run, land the rest, restart
+        ordered.where(F.col("_part") == part).drop("_part").write.parquet(os.path.join(land, f"p{part}"))
+        start_json_change_log_stream(stream_message_log(spark, os.path.join(land, "*"), 1),
+                                     catalog.IMPRESSIONS, table, ckpt).awaitTermination()
+    streamed = read_table(spark, table, change_log_schema(catalog.IMPRESSIONS))
+    batch = impression_change_log(spark, small_dir)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
