@@ -87,3 +87,11 @@ def test_console_batches_are_printed_whole(spark):
     lines = out.getvalue().splitlines()
     assert lines[0] == "-------- batch 7 --------"
     assert len(lines) == 3 and long_text in lines[1]
+
+
+def test_neighbours_with_null_keys(spark):
+    rows = [(None, i, i * 10) for i in range(10)] + [("a", i, i) for i in range(5)]
+    df = spark.createDataFrame(rows, "k string, pos long, v long")
+    got = with_neighbour(df, ["k"], [F.col("pos")], F.floor(F.col("pos") / 3), ["v"], "previous")
+    prev = {(r["k"], r["pos"]): r["prev_v"] for r in got.collect()}
+    assert prev[(None, 3)] == 20 and prev[(None, 0)] is None and prev[("a", 3)] == 2
