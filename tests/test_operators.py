@@ -64,6 +64,8 @@ def test_frame_checks(spark):
 
 
 def test_jdbc_batches_are_written_once(spark, scratch):
+    spark.sparkContext._jvm.java.lang.System.setProperty(
+        "derby.stream.error.file", os.path.join(scratch, "derby.log"))
     url = f"jdbc:derby:{os.path.join(scratch, 'db')};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     write = jdbc.exactly_once_jdbc_writer("events_out", url, props)
