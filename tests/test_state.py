@@ -146,3 +146,20 @@ def test_update_diffs(spark, log_dir, messages):
     got = {(r["partition"], r["offset"], r["id"], r["column_name"], r["old_value"], r["new_value"])
            for r in plans.update_column_diffs(spark, log_dir).collect()}
     assert got == expected
+
+
+def test_address_history_intervals(spark, log_dir):
+    rows = plans.address_scd2_history(spark, log_dir).collect()
+    by_id = defaultdict(list)
+    for r in rows:
+        by_id[r["id"]].append(r)
+    for versions in by_id.values():
+        versions.sort(key=lambda r: r["valid_from"])
+        assert sum(r["is_current"] for r in versions) <= 1
+        for a, b in zip(versions, versions[1:]):
+            assert a["valid_to"] is not None and a["valid_to"] <= b["valid_from"]
+    # History leaves out changes without a time; so do the current rows here.
+    current = {r["id"] for r in plans.current_state_addresses(spark, log_dir).collect()
+               if r["ts"] is not None}
+    open_versions = {i for i, vs in by_id.items() if any(r["is_current"] for r in vs)}
+    assert current <= open_versions

@@ -167,3 +167,8 @@ def incremental_state_merge(spark: SparkSession, tables_dir: str,
     from tidemark.operators.daily import daily_live_counts
     changes = state.keyed_changes(customer_changes(Inputs(spark, tables_dir)))
     return daily_live_counts(spark, changes, first_day, last_day)
+
+
+def address_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One validity interval per address version, like the customers history."""
+    return state.validity_history(address_changes(Inputs(spark, tables_dir)), catalog.ADDRESSES)
