@@ -8,6 +8,8 @@ import math
 
 
 def plain(value):
+    if hasattr(value, "asDict"):  # a Spark Row is a tuple; compare it as a record
+        return plain(value.asDict(recursive=True))
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -28,8 +30,6 @@ def plain(value):
         return ("list", tuple(plain(v) for v in value))
     if isinstance(value, dict):
         return ("map", tuple(sorted((k, plain(v)) for k, v in value.items())))
-    if hasattr(value, "asDict"):
-        return plain(value.asDict(recursive=True))
     return ("v", value)
 
 
