@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark import catalog
@@ -108,25 +108,23 @@ def capture_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ops = change_ops(Inputs(spark, tables_dir)).where(F.col("ts").isNotNull())
     lag_ms = F.unix_millis("timestamp") - F.unix_millis("ts")
-    lags = ops.select("topic", lag_ms.alias("lag_ms"))
-    stats = lags.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("messages"), (F.min("lag_ms") / 1000.0).alias("min_lag_s"),
-        (F.avg("lag_ms") / 1000.0).alias("avg_lag_s"), (F.max("lag_ms") / 1000.0).alias("max_lag_s"))
-    hist = lags.groupBy("topic", "lag_ms").agg(F.count(F.lit(1)).alias("n"))
+    # Every statistic comes from one histogram of (topic, lag) counts.
+    hist = ops.groupBy("topic", lag_ms.alias("lag_ms")).agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("topic").orderBy("lag_ms")
     cum = hist.withColumn("cum", F.sum("n").over(w)).withColumn(
         "total", F.sum("n").over(Window.partitionBy("topic")))
 
-    def nearest_rank(percent: int, name: str) -> DataFrame:
-        # at least percent% of the lags at or below: cum / total >= percent / 100,
-        # in integers to avoid rounding
-        return (cum.where(F.col("cum") * F.lit(100) >= F.col("total") * F.lit(percent))
-                .groupBy("topic").agg((F.min("lag_ms") / 1000.0).alias(name)))
-
-    return (stats.join(nearest_rank(50, "p50_lag_s"), "topic")
-            .join(nearest_rank(99, "p99_lag_s"), "topic")
-            .select("topic", "messages", "min_lag_s", "avg_lag_s", "p50_lag_s", "p99_lag_s",
-                    "max_lag_s"))
+    def nearest_rank(percent: int) -> Column:
+        # the smallest lag with at least percent% of the lags at or below it:
+        # cum / total >= percent / 100, in integers to avoid rounding
+        reached = F.col("cum") * F.lit(100) >= F.col("total") * F.lit(percent)
+        return F.min(F.when(reached, F.col("lag_ms"))) / 1000.0
+
+    return cum.groupBy("topic").agg(
+        F.sum("n").alias("messages"), (F.min("lag_ms") / 1000.0).alias("min_lag_s"),
+        (F.sum(F.col("lag_ms").cast("double") * F.col("n")) / F.sum("n") / 1000.0).alias("avg_lag_s"),
+        nearest_rank(50).alias("p50_lag_s"), nearest_rank(99).alias("p99_lag_s"),
+        (F.max("lag_ms") / 1000.0).alias("max_lag_s"))
 
 
 # Allowed lateness per input, as configured for the attribution stream.
