@@ -36,12 +36,11 @@ def schema_map(writer_schemas: DataFrame,
     Its size is checked first: the registry grows with schema versions, not
     with data, and must stay far below ``max_entries``.
     """
-    by_id = schemas_by_id(writer_schemas)
-    size = by_id.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("schema")).alias("bytes")).first()
-    if size["n"] > max_entries or (size["bytes"] or 0) > MAX_REGISTRY_BYTES:
+    rows = schemas_by_id(writer_schemas).limit(max_entries + 1).collect()
+    if len(rows) > max_entries or sum(len(r["schema"]) for r in rows) > MAX_REGISTRY_BYTES:
         raise ValueError(f"writer-schema registry exceeds {max_entries} entries or "
                          f"{MAX_REGISTRY_BYTES} bytes")
-    return {int(r["id"]): r["schema"] for r in by_id.collect()}
+    return {int(r["id"]): r["schema"] for r in rows}
 
 
 def bounded_registry(writer_schemas: DataFrame, max_entries: int = MAX_REGISTRY_ENTRIES) -> DataFrame:
