@@ -8,24 +8,16 @@ micro-batch from :mod:`tidemark.streaming.changelog`.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import catalog
 from tidemark.functions.envelope import change_row_columns
-from tidemark.functions.frames import TOMBSTONE
-from tidemark.operators.changelog import avro_envelopes, json_envelopes
+from tidemark.operators.changelog import json_envelopes
 from tidemark.plans.inputs import PRODUCTS_TOPIC, Inputs, job_folder
-from tidemark.sinks.tables import fan_out, read_table, write_batch
-
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("reason", T.StringType()),
-    T.StructField("value", T.BinaryType()),
-])
+from tidemark.sinks.changelog import write_avro_change_log
+from tidemark.sinks.tables import read_table, write_batch
 
 
 def change_log_schema(row_schema: T.StructType) -> T.StructType:
@@ -33,30 +25,6 @@ def change_log_schema(row_schema: T.StructType) -> T.StructType:
                         + [T.StructField("ts", T.TimestampType())])
 
 
-def write_avro_change_log(log: DataFrame, schemas: Mapping[int, str], topic: str,
-                          row_schema: T.StructType, table_path: str, quarantine_path: str | None,
-                          batch_id: int = 0, keyed_deletes: bool = False,
-                          drop_tombstones: bool = False, dedup: bool = True) -> None:
-    """Decode one batch of a log once and write both the change log and the
-    quarantine (topic, partition, offset, reason, raw value) from it."""
-    env = avro_envelopes(log, schemas, row_schema, topic,
-                         keep=("topic", "partition", "offset", "value"), dedup=dedup)
-    good = F.col("reason").isNull()
-    if drop_tombstones:
-        good = good & (F.col("status") != TOMBSTONE)
-
-    def write_log(batch: DataFrame) -> None:
-        rows = batch.where(good).select(*change_row_columns("env", row_schema, keyed_deletes))
-        write_batch(rows, table_path, batch_id)
-
-    def write_quarantine(batch: DataFrame) -> None:
-        bad = batch.where(F.col("reason").isNotNull()).select(
-            "topic", "partition", "offset", "reason", "value")
-        write_batch(bad, quarantine_path, batch_id)
-
-    fan_out(env, [write_log] + ([write_quarantine] if quarantine_path else []))
-
-
 def write_json_change_log(log: DataFrame, row_schema: T.StructType, table_path: str,
                           batch_id: int = 0, dedup: bool = True) -> None:
     """Parse one batch of a JSON topic and write its change log."""
