@@ -27,8 +27,6 @@ PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "bytes", "str
 
 _EPOCH_DATE = _dt.date(1970, 1, 1)
 _EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
-_F32 = struct.Struct("<f")
-_F64 = struct.Struct("<d")
 
 
 class AvroDecodeError(ValueError):
@@ -90,13 +88,13 @@ def _read_int(buf, pos):
 def _read_float(buf, pos):
     if pos + 4 > len(buf):
         raise AvroDecodeError("body ends inside a float")
-    return _F32.unpack_from(buf, pos)[0], pos + 4
+    return struct.unpack_from("<f", buf, pos)[0], pos + 4
 
 
 def _read_double(buf, pos):
     if pos + 8 > len(buf):
         raise AvroDecodeError("body ends inside a double")
-    return _F64.unpack_from(buf, pos)[0], pos + 8
+    return struct.unpack_from("<d", buf, pos)[0], pos + 8
 
 
 def _read_raw(buf, pos):

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from tidemark.functions import avro
 from tidemark.functions.fitting import compile_fitter
+from tidemark.session import ship_package
 from tidemark.functions.frames import (BAD_MAGIC, HEADER_BYTES, OK, TOO_SHORT, frame_body,
                                        frame_schema_id, frame_status)
 from tidemark.sources.registry import bounded_registry, schemas_by_id
@@ -89,6 +90,7 @@ def decode_avro(df: DataFrame, schemas: Mapping[int, str], id_col: str = "schema
     :mod:`tidemark.functions.fitting`) and ``json_col`` holds that struct
     instead of JSON text.
     """
+    ship_package()
     # Shipped once per executor, not with every task.
     shared = df.sparkSession.sparkContext.broadcast({int(k): v for k, v in schemas.items()})
     names = df.columns

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import ship_package
+
 _PRIMITIVES = {"null", "boolean", "int", "long", "float", "double", "bytes", "string"}
 
 
@@ -134,6 +136,7 @@ def compatibility_report(writer_schemas: DataFrame) -> DataFrame:
     paired = (versions.withColumn("previous_version", F.lag("version").over(w))
               .withColumn("previous_schema", F.lag("schema").over(w))
               .where(F.col("previous_version").isNotNull()))
+    ship_package()
     result = _compare_udf(F.col("previous_schema"), F.col("schema"))
     return paired.select("subject", "version", "previous_version", result.alias("r")).select(
         "subject", "version", "previous_version", "r.compatible", "r.added_fields", "r.removed_fields")

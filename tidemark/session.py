@@ -37,6 +37,19 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
     return spark
 
 
+def ship_package() -> None:
+    """Send this package's code with the Python functions Spark runs in tasks.
+
+    Functions of an importable package are normally pickled by reference and
+    re-imported on the executors; registering the package for pickling by
+    value lets tasks run where it is not installed. Idempotent.
+    """
+    from pyspark import cloudpickle
+
+    import tidemark
+    cloudpickle.register_pickle_by_value(tidemark)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -36,11 +36,18 @@ def schema_map(writer_schemas: DataFrame,
     Its size is checked first: the registry grows with schema versions, not
     with data, and must stay far below ``max_entries``.
     """
-    rows = schemas_by_id(writer_schemas).limit(max_entries + 1).collect()
-    if len(rows) > max_entries or sum(len(r["schema"]) for r in rows) > MAX_REGISTRY_BYTES:
+    # The listing is small and fixed, so it is fetched as it is (no shuffle to
+    # group it) and reduced to one text per id here.
+    rows = (writer_schemas.where(F.col("id").isNotNull() & F.col("schema").isNotNull())
+            .select("id", "schema").limit(max_entries + 1).collect())
+    by_id: dict[int, str] = {}
+    for r in rows:
+        sid = int(r["id"])
+        by_id[sid] = min(by_id.get(sid, r["schema"]), r["schema"])
+    if len(rows) > max_entries or sum(len(t) for t in by_id.values()) > MAX_REGISTRY_BYTES:
         raise ValueError(f"writer-schema registry exceeds {max_entries} entries or "
                          f"{MAX_REGISTRY_BYTES} bytes")
-    return {int(r["id"]): r["schema"] for r in rows}
+    return by_id
 
 
 def bounded_registry(writer_schemas: DataFrame, max_entries: int = MAX_REGISTRY_ENTRIES) -> DataFrame:
