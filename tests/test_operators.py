@@ -97,3 +97,13 @@ def test_neighbours_with_null_keys(spark):
     got = with_neighbour(df, ["k"], [F.col("pos")], F.floor(F.col("pos") / 3), ["v"], "previous")
     prev = {(r["k"], r["pos"]): r["prev_v"] for r in got.collect()}
     assert prev[(None, 3)] == 20 and prev[(None, 0)] is None and prev[("a", 3)] == 2
+
+
+def test_kafka_source_needs_the_connector(spark):
+    import pytest
+
+    from tidemark.sources.message_log import kafka_message_stream
+    # Without the Kafka connector on the classpath the source cannot be found;
+    # with it, the same call subscribes from the earliest offset.
+    with pytest.raises(Exception, match="(?i)kafka"):
+        kafka_message_stream(spark, "localhost:9", ["t"])
