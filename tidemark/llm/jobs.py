@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import table
 from tidemark.llm.contamination import mark_contamination
+from tidemark.llm.hosts import filter_urls
+from tidemark.llm.rendering import extract_text
+from tidemark.llm.knn import top_k
+from tidemark.llm.licenses import scan_licenses
 from tidemark.llm.lines import drop_repeated_lines
 from tidemark.llm.mixing import plan_mix
 from tidemark.llm.quality import score_quality
@@ -23,6 +27,43 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others.
+
+    Components are taken in 256ths, rounded down.
+    """
+    finite = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    vectors = table(spark, tables_dir, "embeddings").where(finite).select(F.col("vec_id").alias("id"), whole.alias("vector"))
+    return top_k(vectors, vectors.where("id % 50 = 0"), k=5)
+
+
+# Hosts with the paths below them that are always let in or kept out.
+URL_RULES = [
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: host, path, the rule that fits and the verdict."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return filter_urls(pages, URL_RULES).select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the license notices in its text."""
+    return scan_licenses(table(spark, tables_dir, "documents").select("doc_id", "text")).select("row.doc_id", "licenses")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: its visible text."""
+    return extract_text(table(spark, tables_dir, "pages").select("page_id", "html")).select("row.page_id", "text")
+
+
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its lines, how many go as repeated, and a hash of the text left."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")

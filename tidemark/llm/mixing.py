@@ -174,7 +174,8 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: floa
              .withColumn("end", F.least(F.col("at") + F.col("size"), F.col("quota")))
              .withColumn("block", F.explode(F.sequence(F.floor(F.col("at") / block_words),
                                                        F.floor((F.col("end") - 1) / block_words)))))
-    pieces = (_join(spans, dealt, ["source", "block"])
+    # The blocks grow with the documents, which Spark cannot tell from the runs.
+    pieces = (_join(spans, dealt.hint("merge"), ["source", "block"])
               .withColumn("begin", F.greatest("at", F.col("block") * block_words))
               .withColumn("end", F.least("end", (F.col("block") + 1) * block_words))
               .groupBy("doc_id", "text_key", "source", "start", "copy", "shard")
