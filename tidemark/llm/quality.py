@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import text_udf
 from tidemark.llm.training import Adam, Lookup, labelled_sample, sigmoid, tokens, vocabulary
 
-SIZE, HIDDEN, NEAR, WORDS = 96, 32, 2, 50_000
+SIZE, HIDDEN, NEAR, WORDS = 64, 32, 2, 40_000
 
 
 def index_vectors(count: int, rng: np.random.Generator) -> np.ndarray:
     """For each word, six of ``SIZE`` places set to one or minus one; word 0 has none."""
     vectors = np.zeros((count, SIZE), np.float32)
-    places = rng.random((count, SIZE)).argsort(axis=1)[:, :6]
-    np.put_along_axis(vectors, places, rng.choice([-1, 1], (count, 6)).astype(np.float32), axis=1)
+    for at in range(0, count, 4096):
+        part = vectors[at: at + 4096]
+        places = rng.random(part.shape, np.float32).argsort(axis=1)[:, :6]
+        np.put_along_axis(part, places, rng.choice([-1, 1], places.shape).astype(np.float32), axis=1)
     vectors[0] = 0
     return vectors
 
