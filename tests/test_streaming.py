@@ -18,6 +18,7 @@ from tidemark.sources.message_log import MESSAGE_SCHEMA, read_message_log, strea
 from tidemark.sources.registry import read_writer_schemas, schema_map
 from tidemark.streaming.attribution import attribution_stream, start_parquet_sink
 from tidemark.streaming.changelog import start_change_log_stream
+from tidemark.streaming.dedup import start_unique_impressions, unique_impressions
 
 DAY = dt.datetime(2024, 1, 1)
 
@@ -78,25 +79,39 @@ def test_change_log_stream_equals_batch_across_restart(spark, small_dir, scratch
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
-def test_impression_dedup_one_row_per_id(spark, scratch):
-    from tidemark.streaming.dedup import unique_impressions
+def test_lagging_partitions_lose_no_message(spark, small_dir, scratch):
+    """Partitions land one after another, each days behind the one before, and one lands twice."""
+    log = read_message_log(spark, os.path.join(small_dir, "change_frames.parquet"))
+    registry = read_writer_schemas(spark, os.path.join(small_dir, "writer_schemas.parquet"))
+    land, table = os.path.join(scratch, "land"), os.path.join(scratch, "customers_cdc")
+    for run, partitions in enumerate([(5, 4), (3,), (2, 1), (5, 0)]):
+        log.where(F.col("partition").isin(*partitions)).write.parquet(os.path.join(land, f"p{run}"))
+        start_change_log_stream(stream_message_log(spark, os.path.join(land, "*")), lambda: schema_map(registry),
+                                "edge7.storefront.customers", catalog.CUSTOMERS_TEXT, table, None,
+                                os.path.join(scratch, "ckpt")).awaitTermination()
+    streamed = read_table(spark, table, change_log_schema(catalog.CUSTOMERS_TEXT))
+    batch = changelogs.customer_change_log(spark, small_dir)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
 
-    def msg(offset, ident, ts_ms):
+def test_impressions_keep_their_first_delivery(spark, scratch):
+    def msg(offset, ident, ts_ms, ads_id="ad-1", partition=0):
         # made-up impression envelopes; one delivery of id 2 has a quoted time
         value = json.dumps({"before": None, "op": "c", "ts_ms": ts_ms,
-                            "after": {"id": ident, "ads_id": "ad-1", "placement": "feed"}})
-        return (None, value.encode(), "imp", 0, offset, DAY, 0)
+                            "after": {"id": ident, "ads_id": ads_id, "placement": "feed"}})
+        return (None, value.encode(), "imp", partition, offset, DAY, 0)
 
-    land = os.path.join(scratch, "land")
+    land, out = os.path.join(scratch, "land"), os.path.join(scratch, "out")
     t = int(DAY.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-    batches = [[msg(0, 1, t), msg(1, 2, "x"), msg(2, 1, t)], [msg(3, 2, t + 5), msg(4, 3, t + 9), msg(5, 1, t)]]
+    day = 86_400_000
+    batches = [[msg(0, 1, t), msg(1, 2, "x"), msg(2, 1, t, "late")], [msg(3, 2, t + 5, "timed"), msg(4, 3, t + 9 * day)],
+               [msg(5, 4, t + 9 * day)], [msg(6, 5, t - day), msg(7, 3, t, "earlier"), msg(0, 4, t + 9 * day, "later", 1)]]
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(land, f"b{i}"))
-    out = os.path.join(scratch, "out")
-    start_parquet_sink(unique_impressions(stream_message_log(spark, os.path.join(land, "*"), 1)),
-                       out, os.path.join(scratch, "ckpt")).awaitTermination()
-    ids = sorted(r["id"] for r in spark.read.parquet(out).collect())
-    assert ids == [1, 2, 3]
+        start_unique_impressions(stream_message_log(spark, os.path.join(land, "*")), out,
+                                 os.path.join(scratch, "ckpt")).awaitTermination()
+    found = {r.id: r.ads_id for r in unique_impressions(spark, out).collect()}
+    assert found == {1: "ad-1", 2: "timed", 3: "earlier", 4: "ad-1", 5: "ad-1"}
 
 
 def test_json_change_log_stream_equals_batch(spark, small_dir, scratch):

@@ -60,20 +60,14 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str,
     return reader.load()
 
 
-def distinct_messages(log: DataFrame, watermark: str | None = None) -> DataFrame:
+def distinct_messages(log: DataFrame) -> DataFrame:
     """One row per message: rows with the same topic, partition and offset are
     repeated reads of one message (identical copies), so any one is kept.
 
-    In batch this is a shuffle on the message id, which spreads evenly because
-    only a handful of copies share an id. On a stream, pass a watermark delay
-    on the broker ``timestamp``: copies carry the same timestamp, so it joins
-    the key and the dedup state is evicted once the watermark passes.
+    This is a shuffle on the message id, which spreads evenly because only a
+    handful of copies share an id. Streams apply it to each micro-batch; see
+    :func:`tidemark.streaming.changelog.unseen_messages` for copies across them.
     """
-    if log.isStreaming and watermark:
-        return (log.withWatermark("timestamp", watermark)
-                .dropDuplicates(MESSAGE_ID + ["timestamp"]))
-    if log.isStreaming:
-        return log.dropDuplicates(MESSAGE_ID)
     # Copies are rare, so combining them before the shuffle saves nothing;
     # marking the first row of each id after the shuffle costs one sort
     # instead of the two an aggregate over binary payloads needs.
@@ -98,8 +92,3 @@ def topic_of_table(captured_tables: DataFrame, table_name: str) -> str:
     if len(rows) != 1:
         raise LookupError(f"table {table_name!r} is not listed once in captured tables")
     return rows[0]["topic"]
-
-
-def topic_name(namespace: str, database: str, table: str) -> str:
-    """Topic naming convention of the capture connector: namespace.database.table."""
-    return f"{namespace}.{database}.{table}"

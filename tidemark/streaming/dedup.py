@@ -1,28 +1,45 @@
 """Streaming deduplication of impressions by id.
 
-Repeated deliveries of an impression are dropped with state bounded by a
-watermark on the change time: an id is remembered until the watermark passes
-its time plus the allowed lateness, after which a copy could no longer be
-told apart from late data anyway.
+Each micro-batch appends the first delivery that it holds of every impression
+id. Reading the table takes the first over all batches, so neither a late
+delivery nor one in an unexpected order is lost or counted twice, and the
+stream keeps no state that grows with the ids seen.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark import catalog
 from tidemark.operators.changelog import json_changes
+from tidemark.sinks.tables import read_table, write_batch
 
-DEDUP_LATENESS = "2 hours"
+COLUMNS = ("id", "ads_id", "placement", "ts")
 
 
-def unique_impressions(impression_log: DataFrame, lateness: str = DEDUP_LATENESS) -> DataFrame:
-    """First delivery of each impression id: ``id, ads_id, placement, ts``."""
-    changes = json_changes(impression_log, catalog.IMPRESSIONS, keep=(), dedup=False)
-    events = (changes.where(F.col("op").isin("c", "r") & F.col("after.id").isNotNull())
-              .select(F.col("after.id").alias("id"), F.col("after.ads_id").alias("ads_id"),
-                      F.col("after.placement").alias("placement"), "ts"))
-    # One dedup over all rows, so an id never appears twice even when some of
-    # its deliveries lack a time.
-    return events.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["id"])
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Per ``id`` the row with the least time, partition and offset; no time ranks last."""
+    order = F.struct(F.col("ts").isNull(), "ts", "partition", "offset")
+    row = F.struct(*[c for c in deliveries.columns if c != "id"])
+    return deliveries.groupBy("id").agg(F.min_by(row, order).alias("row")).select("id", "row.*")
+
+
+def start_unique_impressions(impression_log: DataFrame, table_path: str, checkpoint: str,
+                             trigger: dict | None = None) -> StreamingQuery:
+    """Start appending impressions to ``table_path``; read it with :func:`unique_impressions`."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changes = json_changes(batch, catalog.IMPRESSIONS, keep=("partition", "offset"), dedup=False)
+        events = (changes.where(F.col("op").isin("c", "r") & F.col("after.id").isNotNull())
+                  .select("after.id", "after.ads_id", "after.placement", "ts", "partition", "offset"))
+        write_batch(first_deliveries(events), table_path, batch_id)
+
+    return (impression_log.writeStream.foreachBatch(handle)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def unique_impressions(spark: SparkSession, table_path: str) -> DataFrame:
+    """First delivery of each impression id so far: ``id, ads_id, placement, ts``."""
+    return first_deliveries(read_table(spark, table_path)).select(*COLUMNS)
