@@ -13,6 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Text in single quotes is not JSON, although Spark reads it by default.
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
 # Largest epoch-millisecond value a Spark timestamp can hold.
 _MAX_MILLIS = 9_223_372_036_854_775
 
@@ -30,7 +33,7 @@ def envelope_schema(row_schema: T.StructType) -> T.StructType:
 def parse_envelope(text: Column | str, row_schema: T.StructType) -> Column:
     """Parse JSON text into the envelope of ``row_schema``."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.from_json(col, envelope_schema(row_schema))
+    return F.from_json(col, envelope_schema(row_schema), STRICT_JSON)
 
 
 def parsed_once(envelope: Column) -> Column:

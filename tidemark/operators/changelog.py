@@ -50,10 +50,11 @@ def avro_envelopes(log: DataFrame, schemas: Mapping[int, str], row_schema: T.Str
 
 
 def avro_changes(log: DataFrame, schemas: Mapping[int, str], row_schema: T.StructType,
-                 topic: str | None = None, keep: tuple[str, ...] = POSITION) -> DataFrame:
+                 topic: str | None = None, keep: tuple[str, ...] = POSITION,
+                 dedup: bool = True) -> DataFrame:
     """Decodable, non-tombstone messages as flat change records:
     ``keep`` columns, ``schema_id, op, ts_ms, ts, before, after``."""
-    env = avro_envelopes(log, schemas, row_schema, topic, keep)
+    env = avro_envelopes(log, schemas, row_schema, topic, keep, dedup)
     return (env.where((F.col("status") == OK) & F.col("reason").isNull())
             .select(*keep, "schema_id", F.col("env.op").alias("op"),
                     F.col("env.ts_ms").alias("ts_ms"),

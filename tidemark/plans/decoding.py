@@ -23,8 +23,7 @@ from tidemark.sources.typed_topic import read_typed_topic
 
 def frame_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of every message frame: tombstone, too_short, bad_magic or ok."""
-    log = distinct_messages(Inputs(spark, tables_dir).change_frames())
-    return decode.validate_frames(log)
+    return distinct_messages(decode.validate_frames(Inputs(spark, tables_dir).change_frames()))
 
 
 def frame_split(spark: SparkSession, tables_dir: str) -> DataFrame:

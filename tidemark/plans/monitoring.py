@@ -48,9 +48,9 @@ def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def partition_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages, offset range, tombstones and share per topic partition."""
-    log = distinct_messages(_all_logs(Inputs(spark, tables_dir),
-                                      ("topic", "partition", "offset", "value")))
-    return logs.partition_load(log)
+    log = _all_logs(Inputs(spark, tables_dir), ("topic", "partition", "offset", "value"))
+    # Only whether a value is NULL matters, so payloads are emptied before the shuffle.
+    return logs.partition_load(distinct_messages(log.withColumn("value", F.substring("value", 1, 0))))
 
 
 def hot_keys_top(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,17 +71,20 @@ def approx_distinct_keys_per_topic(spark: SparkSession, tables_dir: str) -> Data
 
 
 def _avro_ops(inputs: Inputs) -> DataFrame:
-    """Decodable Avro messages: topic, partition, offset, timestamp, op, ts_ms."""
-    env = avro_envelopes(inputs.change_frames(), inputs.schema_map(), catalog.KEY)
-    return (env.where((F.col("status") == OK) & F.col("reason").isNull())
-            .select("topic", "partition", "offset", "timestamp",
-                    F.col("env.op").alias("op"), F.col("env.ts_ms").alias("ts_ms")))
+    """Decodable Avro messages: topic, partition, offset, timestamp, op, ts_ms.
+
+    Repeated reads go once payloads have been reduced to these few columns.
+    """
+    env = avro_envelopes(inputs.change_frames(), inputs.schema_map(), catalog.KEY, dedup=False)
+    return distinct_messages(env.where((F.col("status") == OK) & F.col("reason").isNull())
+                             .select("topic", "partition", "offset", "timestamp",
+                                     F.col("env.op").alias("op"), F.col("env.ts_ms").alias("ts_ms")))
 
 
 def _json_ops(log: DataFrame) -> DataFrame:
-    env = json_envelopes(log, catalog.KEY, keep=("topic", "partition", "offset", "timestamp"))
-    return env.select("topic", "partition", "offset", "timestamp",
-                      F.col("env.op").alias("op"), F.col("env.ts_ms").alias("ts_ms"))
+    env = json_envelopes(log, catalog.KEY, keep=("topic", "partition", "offset", "timestamp"), dedup=False)
+    return distinct_messages(env.select("topic", "partition", "offset", "timestamp",
+                                        F.col("env.op").alias("op"), F.col("env.ts_ms").alias("ts_ms")))
 
 
 def change_ops(inputs: Inputs) -> DataFrame:
@@ -161,9 +164,9 @@ def freshness(spark: SparkSession, tables_dir: str,
 def schema_version_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writer-schema versions used per topic, with first and last broker time."""
     inputs = Inputs(spark, tables_dir)
-    log = distinct_messages(inputs.change_frames())
-    ok = F.col("status") == OK
-    framed = decode.with_frame_parts(log.select("topic", "partition", "offset", "timestamp", "value")).where(ok)
+    log = inputs.change_frames().select("topic", "partition", "offset", "timestamp", "value")
+    framed = distinct_messages(decode.with_frame_parts(log).where(F.col("status") == OK)
+                               .select("topic", "partition", "offset", "timestamp", "schema_id"))
     usage = framed.groupBy("topic", "schema_id").agg(
         F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"))
@@ -217,12 +220,12 @@ def delete_tombstone_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = Inputs(spark, tables_dir)
     env = avro_envelopes(inputs.change_frames().where(F.col("key").isNotNull()),
                          inputs.schema_map(), catalog.KEY,
-                         keep=("topic", "partition", "offset", "key"))
+                         keep=("topic", "partition", "offset", "key"), dedup=False)
     decodable_delete = ((F.col("status") == OK) & F.col("reason").isNull()
                         & (F.col("env.op") == "d"))
-    messages = env.select("topic", "key", "partition", "offset",
-                          (F.col("status") == TOMBSTONE).alias("is_tombstone"),
-                          F.coalesce(decodable_delete, F.lit(False)).alias("is_delete"))
+    messages = distinct_messages(env.select(
+        "topic", "key", "partition", "offset", (F.col("status") == TOMBSTONE).alias("is_tombstone"),
+        F.coalesce(decodable_delete, F.lit(False)).alias("is_delete")))
     return logs.delete_tombstone_pairs(messages)
 
 
@@ -232,10 +235,9 @@ def sampled_change_audit(spark: SparkSession, tables_dir: str, fraction: float =
     from tidemark.operators.changelog import avro_change_log
     from tidemark.operators.sampling import bernoulli_sample
     inputs = Inputs(spark, tables_dir)
-    log = avro_change_log(inputs.change_frames(), inputs.schema_map(), inputs.topic("customers"),
-                          catalog.CUSTOMERS_TEXT, keep=("topic", "partition", "offset"))
-    sample = bernoulli_sample(log, ["topic", "partition", "offset"], fraction, seed)
-    return sample.select("op", "id", "first_name", "last_name", "email", "ts")
+    # The draw depends on a message's position alone, so only drawn ones are decoded.
+    sample = bernoulli_sample(inputs.change_frames(), ["topic", "partition", "offset"], fraction, seed)
+    return avro_change_log(sample, inputs.schema_map(), inputs.topic("customers"), catalog.CUSTOMERS_TEXT)
 
 
 def quarantine_rate_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,8 +245,9 @@ def quarantine_rate_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     failures by reason and the failed share -- the alert signal for a
     producer writing frames the registry cannot explain."""
     inputs = Inputs(spark, tables_dir)
-    frames = decode.decode_frames(distinct_messages(inputs.change_frames()), inputs.schema_map(),
-                                  keep=("topic", "timestamp"))
+    frames = distinct_messages(
+        decode.decode_frames(inputs.change_frames(), inputs.schema_map(), keep=("topic", "partition", "offset", "timestamp"))
+        .select("topic", "partition", "offset", "timestamp", "status", "reason"))
     failed = F.col("reason").isNotNull()
     counts = [F.count(F.lit(1)).alias("frames"),
               F.count(F.when(F.col("status") == TOMBSTONE, F.lit(1))).alias("tombstones"),

@@ -15,32 +15,36 @@ from tidemark.plans.inputs import Inputs
 CUSTOMER_COLUMNS = ["id", "first_name", "last_name", "email", "phone", "ts"]
 
 
-def customer_changes(inputs: Inputs) -> DataFrame:
-    """Decodable customers messages as change records (typed reader schema)."""
+def customer_changes(inputs: Inputs, dedup: bool = True) -> DataFrame:
+    """Decodable customers messages as change records (typed reader schema).
+
+    Jobs whose result repeated reads of a message cannot change leave them in
+    (``dedup=False``), which saves a shuffle of all payloads.
+    """
     return avro_changes(inputs.change_frames(), inputs.schema_map(), catalog.CUSTOMERS,
-                        topic=inputs.topic("customers"))
+                        topic=inputs.topic("customers"), dedup=dedup)
 
 
-def address_changes(inputs: Inputs) -> DataFrame:
+def address_changes(inputs: Inputs, dedup: bool = True) -> DataFrame:
     return avro_changes(inputs.change_frames(), inputs.schema_map(), catalog.ADDRESSES,
-                        topic=inputs.topic("addresses"))
+                        topic=inputs.topic("addresses"), dedup=dedup)
 
 
 def current_state_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current customers: latest image per id, deleted ids removed."""
-    return state.current_state(customer_changes(Inputs(spark, tables_dir)), catalog.CUSTOMERS)
+    return state.current_state(customer_changes(Inputs(spark, tables_dir), dedup=False), catalog.CUSTOMERS)
 
 
 def current_state_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current addresses: latest image per id, deleted ids removed."""
-    return state.current_state(address_changes(Inputs(spark, tables_dir)), catalog.ADDRESSES)
+    return state.current_state(address_changes(Inputs(spark, tables_dir), dedup=False), catalog.ADDRESSES)
 
 
 def customer_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current customer with each of its current addresses (left join)."""
     inputs = Inputs(spark, tables_dir)
-    customers = state.current_state(customer_changes(inputs), catalog.CUSTOMERS)
-    addresses = state.current_state(address_changes(inputs), catalog.ADDRESSES)
+    customers = state.current_state(customer_changes(inputs, dedup=False), catalog.CUSTOMERS)
+    addresses = state.current_state(address_changes(inputs, dedup=False), catalog.ADDRESSES)
     c = customers.select(F.col("id").alias("customer_id"), "first_name", "last_name", "email")
     a = addresses.select(F.col("id").alias("address_id"), F.col("customer_id").alias("a_customer_id"),
                          "street", "city", "state", "zip", "type")
@@ -52,12 +56,12 @@ def customer_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_state_as_of(spark: SparkSession, tables_dir: str,
                          as_of: dt.datetime = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Customers as they stood at ``as_of`` (inclusive)."""
-    return state.state_as_of(customer_changes(Inputs(spark, tables_dir)), catalog.CUSTOMERS, as_of)
+    return state.state_as_of(customer_changes(Inputs(spark, tables_dir), dedup=False), catalog.CUSTOMERS, as_of)
 
 
 def customer_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One validity interval per customer version."""
-    return state.validity_history(customer_changes(Inputs(spark, tables_dir)), catalog.CUSTOMERS)
+    return state.validity_history(customer_changes(Inputs(spark, tables_dir), dedup=False), catalog.CUSTOMERS)
 
 
 def orphan_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +73,7 @@ def orphan_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = state.latest_per_key(changes, ["op"])
     known = latest.select(F.col("key").alias("known_id"),
                           F.col("op").isin(*state.LIVE_OPS).alias("is_current"))
-    addresses = state.current_state(address_changes(inputs), catalog.ADDRESSES)
+    addresses = state.current_state(address_changes(inputs, dedup=False), catalog.ADDRESSES)
     joined = addresses.join(known, addresses["customer_id"] == known["known_id"], "left")
     return (joined.where(F.col("is_current").isNull() | ~F.col("is_current"))
             .select(F.col("id").alias("address_id"), "customer_id",
@@ -171,4 +175,4 @@ def incremental_state_merge(spark: SparkSession, tables_dir: str,
 
 def address_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One validity interval per address version, like the customers history."""
-    return state.validity_history(address_changes(Inputs(spark, tables_dir)), catalog.ADDRESSES)
+    return state.validity_history(address_changes(Inputs(spark, tables_dir), dedup=False), catalog.ADDRESSES)

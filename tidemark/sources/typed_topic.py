@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.envelope import STRICT_JSON
+
 
 def schema_from_document(document: dict | str) -> T.StructType:
     """Build a struct type from a schema document (dict or JSON text)."""
@@ -24,7 +26,7 @@ def read_typed_topic(log: DataFrame, document: dict | str) -> DataFrame:
     """Message position, the key as UTF-8 text, and the declared fields parsed
     from the value (undeclared fields ignored; invalid JSON gives NULLs)."""
     schema = schema_from_document(document)
-    parsed = F.from_json(F.col("value").cast("string"), schema).alias("_v")
+    parsed = F.from_json(F.col("value").cast("string"), schema, STRICT_JSON).alias("_v")
     return log.select("topic", "partition", "offset", "timestamp",
                       F.col("key").cast("string").alias("key_text"), parsed
                       ).select("topic", "partition", "offset", "timestamp", "key_text", "_v.*")
