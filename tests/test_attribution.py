@@ -81,7 +81,7 @@ def test_last_touch_matches_brute_force(spark, small_dir):
             r["impression_id"],
             None if r["impression_ts"] is None else int(r["impression_ts"].replace(tzinfo=dt.timezone.utc).timestamp() * 1000 + 0.5))
            for r in got]
-    key = lambda t: tuple((x is None, x) for x in t)
+    key = lambda t: tuple((x is None, x) for x in t)
     assert sorted(got, key=key) == sorted(expected, key=key)
 
 
@@ -104,3 +104,38 @@ def test_windowed_and_rollup_are_consistent(spark, small_dir):
     by_level = {r["level"]: r["total"] for r in rolled.groupBy("level").agg({"impressions": "sum"})
                 .withColumnRenamed("sum(impressions)", "total").collect()}
     assert by_level["day_placement"] == by_level["day"] == by_level["all"] == w_total
+
+
+def test_neighbours_match_pairs_at_slice_edges(spark):
+    # Made-up events a few milliseconds around minute and hour edges, with repeats and ties.
+    import random
+    pick = random.Random(3)
+    near = [dt.timedelta(minutes=m, milliseconds=ms) for m in (0, 1, 2, 59, 60, 61, 119, 120) for ms in (-1, 0, 1)]
+    rows = lambda n: [(pick.choice([None, *range(n)]), pick.choice("AAB"), _at(10) + pick.choice(near)) for _ in range(n)]
+    imps, clks = rows(60), rows(25)
+    hour = dt.timedelta(hours=1)
+    imp, clk = spark.createDataFrame(imps, SCHEMA), spark.createDataFrame(clks, SCHEMA)
+    clicked = {(r["impression_id"], r["ads_id"], r["impression_ts"]): r["clicked"]
+               for r in attr.impression_outcomes(imp, clk).collect()}
+    assert clicked == {i: any(c[1] == i[1] and i[2] <= c[2] <= i[2] + hour for c in clks) for i in imps}
+    found = {(r["click_id"], r["ads_id"], r["click_ts"]): (r["impression_id"], r["impression_ts"])
+             for r in attr.last_touch(imp, clk).collect()}
+    for c in set(clks):
+        before = [i for i in imps if i[1] == c[1] and i[2] <= c[2] <= i[2] + hour]
+        best = min(before, key=lambda i: (-i[2].timestamp(), i[0] is None, i[0] or 0), default=(None, None, None))
+        assert found[c] == (best[0], best[2])
+
+
+def test_busy_ad_hour_is_spread(spark):
+    # One ad holds all events of one hour; its work must not stay in one task.
+    from pyspark.sql import functions as F
+    events = spark.range(6_000).select("id", F.lit("A").alias("ads_id"),
+                                       F.timestamp_millis(F.col("id") * 600).alias("ts"))
+    tasks = attr.impression_outcomes(events, events.where("id % 50 = 0")).select(F.spark_partition_id().alias("p"), "clicked")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        counts = [r["count"] for r in tasks.groupBy("p").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert sum(counts) == 6_000 and len(counts) > 4 and max(counts) < 3_000

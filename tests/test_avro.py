@@ -128,3 +128,26 @@ def test_log_frames_agree_with_java_reader(spark, small_dir):
             assert ours == java_value
             checked += 1
     assert checked > 100
+
+
+def test_faulty_values_stay_in_their_frame():
+    # Made-up bodies: a date past year 9999, and an array that claims 2^40 nulls.
+    def number(n):
+        n, out = n << 1, bytearray()
+        while n > 127:
+            out.append(n & 127 | 128)
+            n >>= 7
+        return bytes(out + bytes([n]))
+
+    assert compile_schema('{"type":"int","logicalType":"date"}')(number(2**30)) == 2**30
+    with pytest.raises(AvroDecodeError):
+        compile_schema('{"type":"array","items":"null"}')(number(2**40) + b"\0")
+
+
+def test_nested_record_may_lose_a_field():
+    from tidemark.operators.schemas import compare_versions
+    inner = '{"type":"record","name":"Inner","fields":[%s]}'
+    outer = '{"type":"record","name":"Outer","fields":[{"name":"x","type":%s}]}'
+    a, b = '{"name":"a","type":"int"}', '{"name":"b","type":"int"}'
+    both, one = outer % (inner % f"{a},{b}"), outer % (inner % a)
+    assert compare_versions(both, one)[0] and not compare_versions(one, both)[0]

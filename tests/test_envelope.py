@@ -45,3 +45,14 @@ def test_typed_reader_wrong_type_is_null(spark):
     log = _log(spark, ['{"op":"c","ts_ms":5,"after":{"id":"7","ads_id":" Ad-1"}}'])
     out = json_change_log(log, row).collect()[0]
     assert out["id"] is None and out["ads_id"] == " Ad-1" and out["op"] == "c"
+
+
+def test_json_is_read_strictly(spark):
+    # Made-up faulty messages.
+    row = T.StructType([T.StructField("id", T.LongType()), T.StructField("ads_id", T.StringType())])
+    good = '{"op":"c","ts_ms":5,"after":{"id":7,"ads_id":%s}}'
+    cases = [(good % '"x"', ("c", 7, "x")), (good % "42", ("c", 7, None)), (good % '{"a":1}', ("c", 7, None)),
+             (good % '"x"' + " tail", (None,) * 3), (good % '"x"' + "]", (None,) * 3), ("{'op':'c'}", (None,) * 3),
+             (good % '"x"' + "," + good % '"y"', (None,) * 3), ("", (None,) * 3), ("[1]", (None,) * 3)]
+    out = json_change_log(_log(spark, [c[0] for c in cases]), row, keep=("offset",), exact_types=True)
+    assert [(r["op"], r["id"], r["ads_id"]) for r in out.orderBy("offset").collect()] == [c[1] for c in cases]

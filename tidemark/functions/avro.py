@@ -21,6 +21,9 @@ import struct
 from collections.abc import Callable
 from typing import Any
 
+# Nulls take no bytes, so only this bounds an array of them in a corrupt body.
+MAX_NULL_ITEMS = 1 << 20
+
 Reader = Callable[[bytes, int], tuple[Any, int]]
 
 PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "bytes", "string")
@@ -223,7 +226,7 @@ class _Compiler:
                 if count < 0:
                     count = -count
                     _, pos = read_long(buf, pos)
-                if count > len(buf) - pos + 1 and item is not _read_null:
+                if count > (MAX_NULL_ITEMS - len(out) if item is _read_null else len(buf) - pos + 1):
                     raise AvroDecodeError("block count past the end of the body")
                 for _ in range(count):
                     value, pos = item(buf, pos)
@@ -273,14 +276,20 @@ class _Compiler:
         if logical == "date" and kind == "int":
             def read_date(buf, pos):
                 days, pos = _read_int(buf, pos)
-                return (_EPOCH_DATE + _dt.timedelta(days=days)).isoformat(), pos
+                try:
+                    return (_EPOCH_DATE + _dt.timedelta(days=days)).isoformat(), pos
+                except OverflowError:  # outside the years 1 to 9999: the number as captured
+                    return days, pos
             return read_date
         if logical in ("timestamp-millis", "timestamp-micros") and kind == "long":
             unit = 1_000 if logical == "timestamp-millis" else 1_000_000
 
             def read_timestamp(buf, pos):
                 n, pos = read_long(buf, pos)
-                moment = _EPOCH + _dt.timedelta(microseconds=n * (1_000_000 // unit))
+                try:
+                    moment = _EPOCH + _dt.timedelta(microseconds=n * (1_000_000 // unit))
+                except OverflowError:
+                    return n, pos
                 return moment.isoformat().replace("+00:00", "Z"), pos
             return read_timestamp
         return base
@@ -316,7 +325,10 @@ def compile_schema(schema_text: str) -> Callable[[bytes], Any]:
         schema = json.loads(schema_text)
     except (TypeError, ValueError) as exc:
         raise AvroSchemaError(f"schema is not JSON: {exc}") from None
-    root = _Compiler().compile(schema)
+    try:
+        root = _Compiler().compile(schema)
+    except (KeyError, TypeError, AttributeError) as exc:
+        raise AvroSchemaError(f"not an Avro schema: {exc}") from None
 
     def read(body: bytes) -> Any:
         try:

@@ -2,10 +2,14 @@
 
 A click matches an impression of the same ad when
 ``impression_ts <= click_ts <= impression_ts + horizon`` (both inclusive).
-In batch the join key is the ad plus a time bucket as wide as the horizon:
-each click is offered to its own bucket and the one before, so a match is
-found exactly once, and the rows of a hot ad are spread over as many tasks
-as it has active hours instead of landing in one. Streams use the same
+Where all pairs are asked for, the batch join key is the ad plus a time bucket
+as wide as the horizon: each click is offered to its own bucket and the one
+before, so a match is found exactly once. Rows are made distinct before the
+join's own shuffle, so adaptive execution can split the busiest hours of an ad.
+
+Whether an impression was clicked, and which impression a click is credited
+to, depend on one neighbour in time only. They are found by a running minimum
+or maximum per ad and minute, and no pair is built. Streams use the same
 predicate with watermarks (see :mod:`tidemark.streaming.attribution`).
 """
 
@@ -13,10 +17,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HORIZON = dt.timedelta(hours=1)
+# One ad's events are searched minute by minute, each in a task of its own.
+SLICE = dt.timedelta(minutes=1)
 
 
 def _micros(c: Column) -> Column:
@@ -30,8 +36,7 @@ def _bucket(ts: Column, width: dt.timedelta) -> Column:
 def attribution_inputs(changes: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Rows that enter attribution: creates and snapshot reads (updates and
     deletes are not new events) as ``id, ads_id, ts`` plus ``extra`` image
-    fields. Repeated rows are removed by the joins below, on the same
-    shuffle that brings an ad's hour together."""
+    fields. Repeated rows are removed by the functions below."""
     return (changes.where(F.col("op").isin("c", "r"))
             .select(F.col("after.id").alias("id"), F.col("after.ads_id").alias("ads_id"), "ts",
                     *[F.col("after")[c].alias(c) for c in extra]))
@@ -42,58 +47,13 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(events.columns)
 
 
-def _impression_side(impressions: DataFrame, horizon: dt.timedelta) -> DataFrame:
-    """Impressions keyed by ad and time bucket, each distinct one once.
-
-    The shuffle by ``(ads_id, i_bucket)`` serves the deduplication, the join
-    and the per-impression collapse after it.
-    """
-    extra = [c for c in impressions.columns if c not in ("id", "ads_id", "ts")]
-    imp = impressions.select(F.col("id").alias("impression_id"), "ads_id",
-                             F.col("ts").alias("impression_ts"), *extra,
-                             _bucket(F.col("ts"), horizon).alias("i_bucket"))
-    return (imp.repartition("ads_id", "i_bucket")
-            .dropDuplicates(["ads_id", "i_bucket", "impression_id", "impression_ts", *extra]))
-
-
 def _in_horizon(imp_ts: Column, click_ts: Column, horizon: dt.timedelta) -> Column:
     return (click_ts >= imp_ts) & (click_ts <= imp_ts + F.expr(
         f"INTERVAL {int(horizon.total_seconds() * 1_000_000)} MICROSECONDS"))
 
 
-def _offered_clicks(clicks: DataFrame, horizon: dt.timedelta) -> DataFrame:
-    """Each distinct click under the impression buckets it can match: its own
-    and the previous one, shuffled by ``(ads, bucket)`` like the impressions."""
-    offered = (clicks.where(F.col("ads_id").isNotNull() & F.col("ts").isNotNull())
-               .select(F.col("id").alias("click_id"), F.col("ads_id").alias("c_ads_id"),
-                       F.col("ts").alias("click_ts"),
-                       F.explode(F.array(_bucket(F.col("ts"), horizon),
-                                         _bucket(F.col("ts"), horizon) - 1)).alias("c_bucket")))
-    return (offered.repartition("c_ads_id", "c_bucket")
-            .dropDuplicates(["c_ads_id", "c_bucket", "click_id", "click_ts"]))
-
-
-def _click_side(clicks: DataFrame, horizon: dt.timedelta) -> DataFrame:
-    """Clicks keyed by ad and time bucket, each distinct one once."""
-    clk = clicks.select(F.col("id").alias("click_id"), "ads_id", F.col("ts").alias("click_ts"),
-                        _bucket(F.col("ts"), horizon).alias("c_bucket"))
-    return (clk.repartition("ads_id", "c_bucket")
-            .dropDuplicates(["ads_id", "c_bucket", "click_id", "click_ts"]))
-
-
-def _offered_impressions(impressions: DataFrame, horizon: dt.timedelta) -> DataFrame:
-    """Each impression under the click buckets it can explain: its own and the
-    next one. Repeated impressions need no removal here: they only decide
-    whether a click has a candidate and which candidate is latest."""
-    return (impressions.where(F.col("ads_id").isNotNull() & F.col("ts").isNotNull())
-            .select(F.col("id").alias("impression_id"), F.col("ads_id").alias("i_ads_id"),
-                    F.col("ts").alias("impression_ts"),
-                    F.explode(F.array(_bucket(F.col("ts"), horizon),
-                                      _bucket(F.col("ts"), horizon) + 1)).alias("i_bucket")))
-
-
 def attribute_clicks(impressions: DataFrame, clicks: DataFrame,
-                     horizon: dt.timedelta = HORIZON, keep_bucket: bool = False) -> DataFrame:
+                     horizon: dt.timedelta = HORIZON) -> DataFrame:
     """Left interval join: one row per matching (impression, click) pair and one
     row with NULL click columns per impression without a match.
 
@@ -102,28 +62,61 @@ def attribute_clicks(impressions: DataFrame, clicks: DataFrame,
     ads_id, impression_ts, click_id, click_ts`` and the extra columns.
     """
     extra = [c for c in impressions.columns if c not in ("id", "ads_id", "ts")]
-    imp = _impression_side(impressions, horizon)
-    offered = _offered_clicks(clicks, horizon)
+    imp = distinct_events(impressions).select(
+        F.col("id").alias("impression_id"), "ads_id", F.col("ts").alias("impression_ts"), *extra,
+        _bucket(F.col("ts"), horizon).alias("i_bucket"))
+    own = _bucket(F.col("ts"), horizon)
+    offered = (distinct_events(clicks.select("id", "ads_id", "ts"))
+               .where(F.col("ads_id").isNotNull() & F.col("ts").isNotNull())
+               .select(F.col("id").alias("click_id"), F.col("ads_id").alias("c_ads_id"),
+                       F.col("ts").alias("click_ts"), F.explode(F.array(own, own - 1)).alias("c_bucket")))
     cond = ((imp["ads_id"] == offered["c_ads_id"]) & (imp["i_bucket"] == offered["c_bucket"])
             & _in_horizon(imp["impression_ts"], offered["click_ts"], horizon))
-    joined = imp.join(offered, cond, "left")
-    cols = ["impression_id", "ads_id", "impression_ts", "click_id", "click_ts", *extra]
-    return joined.select(*cols, *(["i_bucket"] if keep_bucket else []))
+    return (imp.join(offered, cond, "left")
+            .select("impression_id", "ads_id", "impression_ts", "click_id", "click_ts", *extra))
 
 
-def impression_outcomes(impressions: DataFrame, clicks: DataFrame,
-                        horizon: dt.timedelta = HORIZON) -> DataFrame:
-    """One row per impression with ``clicked`` (at least one matching click).
+def _with_nearest(events: DataFrame, offers: DataFrame, horizon: dt.timedelta, later: bool) -> DataFrame:
+    """Distinct ``events`` with ``nearest``: the ``offer`` of the same ad that is
+    next at or after ``ts`` (``later``), or last at or before it.
 
-    The per-impression collapse groups by the join's own keys (ad and bucket)
-    plus the impression, so it reuses the join's partitioning instead of
-    shuffling again; an impression repeated by several clicks counts once.
+    An offer is a struct that begins with its time ``ts``; the rest settles
+    ties. ``nearest`` is right up to the horizon and must be checked against it.
+
+    Each slice of an ad sees its own offers and the best one of every slice
+    within the horizon, so a busy ad is spread over its slices.
     """
+    best = F.min if later else F.max
+    # Events without a time match nothing; their ids spread them.
+    own = F.coalesce(_bucket(F.col("ts"), SLICE), -F.pmod(F.xxhash64("id"), F.lit(4096)) - 1)
+    rows = events.select("ads_id", own.alias("slice"), F.col("ts").alias("at"), F.struct(*events.columns).alias("event"))
+    dated = (offers.where(F.col("ads_id").isNotNull() & F.col("offer.ts").isNotNull())
+             .select("ads_id", _bucket(F.col("offer.ts"), SLICE).alias("slice"), "offer"))
+    reach = F.sequence(F.lit(1), F.lit(-(-horizon // SLICE)))
+    onward = F.explode(F.transform(reach, lambda n: F.col("slice") - n if later else F.col("slice") + n))
+    carried = dated.groupBy("ads_id", "slice").agg(best("offer").alias("offer")).select(
+        "ads_id", onward.alias("slice"), "offer")
+    offered = dated.unionByName(carried).withColumn("at", F.col("offer.ts"))
+    order = F.col("at").desc() if later else F.col("at").asc()
+    so_far = (Window.partitionBy("ads_id", "slice").orderBy(order)
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return (rows.unionByName(offered, allowMissingColumns=True)
+            .withColumn("nearest", best("offer").over(so_far))
+            .where(F.col("event").isNotNull())
+            .select("slice", "event.*", "nearest")
+            .dropDuplicates(["ads_id", "slice", *[c for c in events.columns if c != "ads_id"]])
+            .drop("slice"))
+
+
+def impression_outcomes(impressions: DataFrame, clicks: DataFrame,
+                        horizon: dt.timedelta = HORIZON) -> DataFrame:
+    """One row per distinct impression with ``clicked``: whether the next click
+    on its ad falls within the horizon."""
     extra = [c for c in impressions.columns if c not in ("id", "ads_id", "ts")]
-    pairs = attribute_clicks(impressions, clicks, horizon, keep_bucket=True)
-    return (pairs.groupBy("ads_id", "i_bucket", "impression_id", "impression_ts", *extra)
-            .agg(F.max(F.col("click_id").isNotNull() | F.col("click_ts").isNotNull()).alias("clicked"))
-            .drop("i_bucket"))
+    found = _with_nearest(impressions, clicks.select("ads_id", F.struct("ts").alias("offer")), horizon, later=True)
+    clicked = F.coalesce(_in_horizon(F.col("ts"), F.col("nearest.ts"), horizon), F.lit(False))
+    return found.select("ads_id", F.col("id").alias("impression_id"), F.col("ts").alias("impression_ts"),
+                        *extra, clicked.alias("clicked"))
 
 
 def last_touch(impressions: DataFrame, clicks: DataFrame,
@@ -131,35 +124,25 @@ def last_touch(impressions: DataFrame, clicks: DataFrame,
     """Credit each click to the latest impression of its ad within the horizon
     before it (ties: smallest impression id, NULL id last). One row per click;
     NULL impression columns when nothing qualifies."""
-    clk = _click_side(clicks, horizon)
-    offered = _offered_impressions(impressions, horizon)
-    cond = ((clk["ads_id"] == offered["i_ads_id"]) & (clk["c_bucket"] == offered["i_bucket"])
-            & _in_horizon(offered["impression_ts"], clk["click_ts"], horizon))
-    joined = clk.join(offered, cond, "left")
-    # Preference: latest time, then smallest id (bitwise NOT reverses the
-    # order without overflow), then a present id before a NULL one.
-    preference = F.struct(F.col("impression_ts"), F.col("impression_id").isNotNull(),
-                          F.bitwise_not(F.col("impression_id")))
-    best = F.max_by(F.struct("impression_id", "impression_ts"), preference)
-    per_click = (joined.groupBy("ads_id", "c_bucket", "click_id", "click_ts")
-                 .agg(best.alias("_b")))
-    return per_click.select("click_id", "ads_id", "click_ts",
-                            F.col("_b.impression_id").alias("impression_id"),
-                            F.col("_b.impression_ts").alias("impression_ts"))
+    # Latest time first, then a present id before a NULL one, then the smallest
+    # id (bitwise NOT reverses the order without overflow).
+    offer = F.struct("ts", F.col("id").isNotNull().alias("known"), F.bitwise_not(F.col("id")).alias("not_id"))
+    found = _with_nearest(clicks.select("id", "ads_id", "ts"), impressions.select("ads_id", offer.alias("offer")),
+                          horizon, later=False)
+    credited = _in_horizon(F.col("nearest.ts"), F.col("ts"), horizon)
+    return found.select(F.col("id").alias("click_id"), "ads_id", F.col("ts").alias("click_ts"),
+                        F.when(credited, F.bitwise_not(F.col("nearest.not_id"))).alias("impression_id"),
+                        F.when(credited, F.col("nearest.ts")).alias("impression_ts"))
 
 
 def unmatched_clicks(impressions: DataFrame, clicks: DataFrame,
                      horizon: dt.timedelta = HORIZON) -> DataFrame:
     """Clicks no impression explains, with reason 'no_ad', 'no_time' or 'no_impression'."""
-    clk = _click_side(clicks, horizon)
-    offered = _offered_impressions(impressions, horizon)
-    cond = ((clk["ads_id"] == offered["i_ads_id"]) & (clk["c_bucket"] == offered["i_bucket"])
-            & _in_horizon(offered["impression_ts"], clk["click_ts"], horizon))
-    missed = clk.join(offered, cond, "left_anti")
     reason = (F.when(F.col("ads_id").isNull(), F.lit("no_ad"))
               .when(F.col("click_ts").isNull(), F.lit("no_time"))
               .otherwise(F.lit("no_impression")))
-    return missed.select("click_id", "ads_id", "click_ts", reason.alias("reason"))
+    return (last_touch(impressions, clicks, horizon).where(F.col("impression_ts").isNull())
+            .select("click_id", "ads_id", "click_ts", reason.alias("reason")))
 
 
 def delay_seconds(impression_ts: str = "impression_ts", click_ts: str = "click_ts") -> Column:

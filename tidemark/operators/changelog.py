@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.envelope import (change_row_columns, envelope_schema, millis_to_timestamp,
-                                         parse_envelope, parsed_once)
+                                         parse_envelope, parsed_once, with_json_record)
 from tidemark.functions.fitting import can_fit
 from tidemark.functions.frames import OK, TOMBSTONE
 from tidemark.operators.decode import decode_frames
@@ -80,20 +80,23 @@ def avro_change_log(log: DataFrame, schemas: Mapping[int, str], topic: str,
 
 
 def json_envelopes(log: DataFrame, row_schema: T.StructType,
-                   keep: tuple[str, ...] = POSITION, dedup: bool = True) -> DataFrame:
-    """Parse UTF-8 JSON change envelopes; ``env`` is NULL-filled for invalid JSON."""
+                   keep: tuple[str, ...] = POSITION, dedup: bool = True,
+                   exact_types: bool = True) -> DataFrame:
+    """Parse UTF-8 JSON change envelopes; ``env`` is NULL for invalid JSON."""
     if dedup:
         log = distinct_messages(log)
-    return log.select(*keep, parsed_once(parse_envelope(F.col("value").cast("string"), row_schema))
-                      .alias("env"))
+    text = F.col("value").cast("string")
+    return with_json_record(log, text, envelope_schema(row_schema), "env", exact_types).select(*keep, "env")
 
 
 def json_change_log(log: DataFrame, row_schema: T.StructType, keyed_deletes: bool = False,
-                    drop_tombstones: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The append-only change log of a JSON topic, one row per message."""
+                    drop_tombstones: bool = False, keep: tuple[str, ...] = (),
+                    exact_types: bool = False) -> DataFrame:
+    """The append-only change log of a JSON topic, one row per message. Numbers
+    read into text columns keep their digits unless ``exact_types``."""
     if drop_tombstones:
         log = log.where(F.col("value").isNotNull())
-    env = json_envelopes(log, row_schema, keep=keep)
+    env = json_envelopes(log, row_schema, keep=keep, exact_types=exact_types)
     return env.select(*keep, *change_row_columns("env", row_schema, keyed_deletes))
 
 

@@ -72,6 +72,18 @@ def _string_type_like(arrow_type: pa.DataType) -> pa.DataType:
     return pa.large_string() if large else pa.string()
 
 
+def _reader_of(schema_text: str):
+    """The body reader of a registered schema; of an invalid one, no body decodes."""
+    try:
+        return avro.compile_schema(schema_text)
+    except avro.AvroSchemaError as exc:
+        problem = str(exc)
+
+        def fail(body):
+            raise avro.AvroDecodeError(problem)
+        return fail
+
+
 def decode_avro(df: DataFrame, schemas: Mapping[int, str], id_col: str = "schema_id",
                 body_col: str = "body", json_col: str = "record_json",
                 error_col: str = "decode_error", body_offset: int = 0,
@@ -122,7 +134,7 @@ def decode_avro(df: DataFrame, schemas: Mapping[int, str], id_col: str = "schema
                         texts.append(None)
                         errors.append(UNKNOWN_SCHEMA)
                         continue
-                    read = readers[schema_id] = avro.compile_schema(text)
+                    read = readers[schema_id] = _reader_of(text)
                 try:
                     texts.append(render(read(body[body_offset:] if body_offset else body)))
                     errors.append(None)
@@ -157,14 +169,6 @@ def decode_frames(log: DataFrame, schemas: Mapping[int, str],
     return decoded.select(*keep, "status", "schema_id", "record_json", reason.alias("reason"))
 
 
-def decoded_records(log: DataFrame, schemas: Mapping[int, str],
-                    keep: tuple[str, ...] = ("topic", "partition", "offset", "timestamp")) -> DataFrame:
-    """Only the messages that decode completely (tombstones excluded)."""
-    return (decode_frames(log, schemas, keep)
-            .where((F.col("status") == OK) & F.col("reason").isNull())
-            .drop("reason"))
-
-
 def quarantine(log: DataFrame, schemas: Mapping[int, str]) -> DataFrame:
     """Every non-NULL message that fails to decode, with its reason and raw value."""
     decoded = decode_frames(log, schemas, keep=("topic", "partition", "offset", "value"))

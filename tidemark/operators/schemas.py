@@ -68,6 +68,7 @@ def row_record(schema_text: str) -> tuple[dict, dict]:
 
 
 def _same_type(a, b, named_a: dict, named_b: dict) -> bool:
+    """Whether the new type ``a`` is the old type ``b``; records need only be readable."""
     a, b = _resolve(a, named_a), _resolve(b, named_b)
     if isinstance(a, list) or isinstance(b, list):
         if not (isinstance(a, list) and isinstance(b, list)) or len(a) != len(b):
@@ -79,7 +80,7 @@ def _same_type(a, b, named_a: dict, named_b: dict) -> bool:
         return False
     kind = a.get("type")
     if kind in ("record", "error"):
-        return _record_readable(a, b, named_a, named_b) and _record_readable(b, a, named_b, named_a)
+        return _record_readable(a, b, named_a, named_b)
     if kind == "array":
         return _same_type(a.get("items"), b.get("items"), named_a, named_b)
     if kind == "map":

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.envelope import STRICT_JSON
+from tidemark.functions.envelope import with_json_record
 
 
 def schema_from_document(document: dict | str) -> T.StructType:
@@ -24,9 +24,9 @@ def schema_from_document(document: dict | str) -> T.StructType:
 
 def read_typed_topic(log: DataFrame, document: dict | str) -> DataFrame:
     """Message position, the key as UTF-8 text, and the declared fields parsed
-    from the value (undeclared fields ignored; invalid JSON gives NULLs)."""
+    from the value (undeclared fields ignored; invalid JSON and values of another
+    type give NULLs)."""
     schema = schema_from_document(document)
-    parsed = F.from_json(F.col("value").cast("string"), schema, STRICT_JSON).alias("_v")
-    return log.select("topic", "partition", "offset", "timestamp",
-                      F.col("key").cast("string").alias("key_text"), parsed
-                      ).select("topic", "partition", "offset", "timestamp", "key_text", "_v.*")
+    parsed = with_json_record(log, F.col("value").cast("string"), schema, "_v")
+    return parsed.select("topic", "partition", "offset", "timestamp",
+                         F.col("key").cast("string").alias("key_text"), "_v.*")
