@@ -98,7 +98,10 @@ def test_validity_history(spark, log_dir, messages):
                 expected.append((ident, m["ts_ms"], nxt))
     got = [(r["id"], _ms(r["valid_from"]), _ms(r["valid_to"]))
            for r in plans.customer_scd2_history(spark, log_dir).collect()]
-    key = lambda t: tuple((x is None, x) for x in t)
+
+    def key(row):
+        return tuple((x is None, x) for x in row)
+
     assert sorted(got, key=key) == sorted(expected, key=key)
 
 

@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _row_fields(schema_text: str) -> list[str]:
+def row_fields(schema_text: str) -> list[str] | None:
     """Field names of the row record inside an envelope schema (or of the
-    schema itself when it is not an envelope)."""
-    schema = json.loads(schema_text)
+    schema itself when it is not an envelope); None if the text is no schema."""
+    try:
+        return _row_fields(json.loads(schema_text))
+    except (ValueError, TypeError, AttributeError):
+        return None
+
+
+def _row_fields(schema) -> list[str]:
     fields = {f["name"]: f for f in schema.get("fields", [])} if isinstance(schema, dict) else {}
     if "after" in fields or "before" in fields:
         for name in ("before", "after"):
@@ -28,9 +34,8 @@ def writer_fields_map(schemas: Mapping[int, str]):
     """A map literal ``schema id -> row field names`` built from the registry."""
     entries = []
     for sid, text in sorted(schemas.items()):
-        try:
-            names = _row_fields(text)
-        except (ValueError, TypeError, AttributeError):
+        names = row_fields(text)
+        if names is None:
             continue
         entries += [F.lit(int(sid)), F.array(*[F.lit(n) for n in names]).cast("array<string>")]
     return F.create_map(*entries) if entries else F.create_map().cast("map<bigint,array<string>>")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,3 +124,29 @@ def merge_changes(target: DataFrame | None, changes: DataFrame, row_schema: T.St
     return merged.select(*[F.col("_m.image")[f.name].alias(f.name) for f in row_schema.fields],
                          F.col("_m.ts").alias("ts"), F.col("_m._order").alias("_order"),
                          F.col("_m._deleted").alias("_deleted"))
+
+
+def net_changes(changes: DataFrame, row_schema: T.StructType, first_day, last_day,
+                key_field: str = "id") -> DataFrame:
+    """Per day and key, the net 'insert', 'update' or 'delete' of the table.
+
+    Compares the table at the end of each UTC day with the day before; changes
+    undone within the day give no row. Row columns are those after the change,
+    of a delete those before it. Changes without a time are left out.
+    """
+    keyed = keyed_changes(changes.where(F.col("ts_ms").isNotNull()), key_field)
+    start = F.date_sub(F.lit(first_day), 1)
+    # What came before the first day is one state, so a key has a row a day at most.
+    per_day = (keyed.where(F.to_date("ts") <= F.lit(last_day))
+               .groupBy("key", F.greatest(F.to_date("ts"), start).alias("day"))
+               .agg(F.max_by(F.struct("op", "image"), change_order()).alias("last"))
+               .where(F.col("key").isNotNull())
+               .select("key", "day", F.when(F.col("last.op").isin(*LIVE_OPS), F.col("last.image")).alias("new")))
+    old = F.lag("new").over(Window.partitionBy("key").orderBy("day"))
+    change = (F.when(F.col("old").isNull(), F.lit("insert")).when(F.col("new").isNull(), F.lit("delete"))
+              .otherwise(F.lit("update")))
+    image = F.coalesce("new", "old")
+    return (per_day.withColumn("old", old)
+            .where((F.col("day") >= F.lit(first_day)) & ~F.col("old").eqNullSafe(F.col("new")))
+            .select("day", F.col("key").alias(key_field), change.alias("change"),
+                    *[image[f.name].alias(f.name) for f in row_schema.fields if f.name != key_field]))

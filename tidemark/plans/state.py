@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tidemark import catalog
 from tidemark.operators import state
 from tidemark.operators.changelog import avro_changes
-from tidemark.plans.inputs import Inputs
+from tidemark.operators.lost import unexplained_changes
+from tidemark.plans.inputs import Inputs, job_folder
 
 CUSTOMER_COLUMNS = ["id", "first_name", "last_name", "email", "phone", "ts"]
 
@@ -176,3 +177,63 @@ def incremental_state_merge(spark: SparkSession, tables_dir: str,
 def address_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One validity interval per address version, like the customers history."""
     return state.validity_history(address_changes(Inputs(spark, tables_dir), dedup=False), catalog.ADDRESSES)
+
+
+def customer_net_changes(spark: SparkSession, tables_dir: str,
+                         first_day: dt.date = dt.date(2026, 3, 2),
+                         last_day: dt.date = dt.date(2026, 3, 15)) -> DataFrame:
+    """Net inserts, updates and deletes of customers per day, for a warehouse
+    that loads once a day."""
+    return state.net_changes(customer_changes(Inputs(spark, tables_dir), dedup=False), catalog.CUSTOMERS,
+                             first_day, last_day)
+
+
+def lost_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Updates and deletes of customers and addresses whose before image no
+    captured change produced, which proves that an earlier change was lost."""
+    inputs = Inputs(spark, tables_dir)
+    schemas = inputs.schema_map()
+    parts = [unexplained_changes(changes, row, schemas).select(F.lit(table).alias("table_name"), "*")
+             for table, changes, row in (("customers", customer_changes(inputs), catalog.CUSTOMERS),
+                                         ("addresses", address_changes(inputs), catalog.ADDRESSES))]
+    return parts[0].unionByName(parts[1]).select("table_name", "partition", "offset", "id", "op", "ts")
+
+
+def forget_deleted_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customers and addresses change logs written anew, without the
+    personal data of customers whose latest change is a delete.
+
+    Every message keeps its row. Where the customer is gone, all of
+    ``row_values`` are NULL, in earlier messages and in addresses that still
+    exist as well.
+    """
+    inputs = Inputs(spark, tables_dir)
+    latest = state.latest_per_key(state.keyed_changes(customer_changes(inputs, dedup=False)), ["op"])
+    gone = latest.where(F.col("op") == "d").select(F.col("key").alias("gone_id"))
+    folder = job_folder(spark, "forget_deleted_customers")
+    for table, changes, owner, values in (
+            ("customers", customer_changes(inputs), "id", ["first_name", "last_name", "email", "phone"]),
+            ("addresses", address_changes(inputs), "customer_id", ["street", "city", "state", "zip", "type"])):
+        log = state.keyed_changes(changes).select(
+            "partition", "offset", "op", F.col("image.id").alias("id"), F.col("image")[owner].alias("customer_id"),
+            F.array(*[F.col("image")[v] for v in values]).alias("row_values"), "ts")
+        erased = F.col("gone_id").isNotNull()
+        kept = F.when(erased, F.array(*[F.lit(None).cast("string") for _ in values])).otherwise(F.col("row_values"))
+        (log.join(gone, log["customer_id"] == gone["gone_id"], "left")
+         .select("partition", "offset", "op", "id", "customer_id", kept.alias("row_values"), "ts", erased.alias("erased"))
+         .write.parquet(f"{folder}/table_name={table}"))
+    return spark.read.parquet(folder).select("table_name", "partition", "offset", "op", "id", "customer_id",
+                                             "row_values", "ts", "erased")
+
+
+def address_history_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer version with the addresses valid when it began; one row
+    with NULL address columns where there was none."""
+    customers = customer_scd2_history(spark, tables_dir).drop("is_current").withColumnRenamed("id", "customer_id")
+    values = ["street", "city", "state", "zip", "type"]
+    addresses = address_scd2_history(spark, tables_dir).select(
+        F.col("id").alias("address_id"), F.col("customer_id").alias("owner"), *values,
+        F.col("valid_from").alias("since"), F.col("valid_to").alias("until"))
+    valid = ((F.col("customer_id") == F.col("owner")) & (F.col("since") <= F.col("valid_from"))
+             & (F.col("until").isNull() | (F.col("until") > F.col("valid_from"))))
+    return customers.join(addresses, valid, "left").drop("owner", "since", "until")
