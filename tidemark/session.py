@@ -72,3 +72,9 @@ def work_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below :func:`work_root`."""
     return "/".join([work_root(spark).rstrip("/"), *parts])
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder below the work root that the caller made for itself."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
