@@ -21,6 +21,8 @@ from tidemark.llm.common import stored, text_udf
 # Windows per index; a larger benchmark is searched in several passes.
 INDEX_WINDOWS = 200_000
 FILTER_BITS = 2**22
+# Places of windows compared at once within a text.
+BLOCK_PLACES = 2**18
 NOT_WORDS = bytes(c for c in range(128) if not (48 <= c < 58 or 97 <= c < 123))
 TO_WORDS = bytes.maketrans(NOT_WORDS, b" " * len(NOT_WORDS))
 
@@ -78,31 +80,35 @@ class WindowIndex:
         """Number of words, places of those inside a window, items found."""
         words = words_of(text)
         ids = np.fromiter((self.ids.get(word, 0) for word in words), np.int32, len(words))
-        places, which = [], []
+        edges, held = np.zeros(len(ids) + 1, np.int64), np.zeros(len(self.sizes), bool)
         for codes, known in [(self.codes(ids), (ids[:-1] > 0) & (ids[1:] > 0))] * (len(ids) > 1) + [(ids.astype(np.int64), ids > 0)] * self.lone:
             here = np.flatnonzero(known)
             here = here[self.filter[codes[here] % FILTER_BITS]]
             found = np.searchsorted(self.anchors, codes[here])
             exact = self.anchors[np.minimum(found, len(self.anchors) - 1)] == codes[here]
             here, found = here[exact], found[exact]
-            counts = self.last[found] - self.first[found]
-            window = np.repeat(self.first[found] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            places.append(np.repeat(here, counts) - self.at[window])
-            which.append(window)
-        if not places:
-            return len(words), [], []
-        start, window = np.concatenate(places), np.concatenate(which)
+            # A long text may hold a window's pair very often: look at its places in blocks.
+            block = np.cumsum(self.last[found] - self.first[found]) // BLOCK_PLACES
+            for part in np.split(np.arange(len(here)), np.flatnonzero(np.diff(block)) + 1):
+                self._verify(ids, here[part], found[part], edges, held)
+        items = {item for w in np.flatnonzero(held).tolist() for item in self.items[w]}
+        return len(words), np.flatnonzero(np.cumsum(edges)[:-1] > 0).tolist(), sorted(items)
+
+    def _verify(self, ids: np.ndarray, here: np.ndarray, found: np.ndarray, edges: np.ndarray, held: np.ndarray) -> None:
+        """Compare the windows of the anchors ``found`` with the words around
+        ``here``; mark in ``edges`` where matches begin and end, in ``held`` which match."""
+        counts = self.last[found] - self.first[found]
+        window = np.repeat(self.first[found] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        start = np.repeat(here, counts) - self.at[window]
         fits = (start >= 0) & (start + self.sizes[window] <= len(ids))
         start, window = start[fits], window[fits]
         for i in range(self.words.shape[1]):
             wanted = self.words[window, i]
             same = (wanted == 0) | (ids[np.minimum(start + i, len(ids) - 1)] == wanted)
             start, window = start[same], window[same]
-        edges = np.zeros(len(ids) + 1, np.int64)
         np.add.at(edges, start, 1)
         np.add.at(edges, start + self.sizes[window], -1)
-        items = {item for w in np.unique(window).tolist() for item in self.items[w]}
-        return len(words), np.flatnonzero(np.cumsum(edges)[:-1] > 0).tolist(), sorted(items)
+        held[window] = True
 
 
 def _finder(arrays: dict):
