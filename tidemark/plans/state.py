@@ -41,17 +41,17 @@ def current_state_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.current_state(address_changes(Inputs(spark, tables_dir), dedup=False), catalog.ADDRESSES)
 
 
-def customer_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every current customer with each of its current addresses (left join)."""
-    inputs = Inputs(spark, tables_dir)
-    customers = state.current_state(customer_changes(inputs, dedup=False), catalog.CUSTOMERS)
-    addresses = state.current_state(address_changes(inputs, dedup=False), catalog.ADDRESSES)
+def join_addresses(customers: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Each of ``customers`` with each of its ``addresses`` (left join)."""
     c = customers.select(F.col("id").alias("customer_id"), "first_name", "last_name", "email")
     a = addresses.select(F.col("id").alias("address_id"), F.col("customer_id").alias("a_customer_id"),
                          "street", "city", "state", "zip", "type")
-    joined = c.join(a, c["customer_id"] == a["a_customer_id"], "left")
-    return joined.select("customer_id", "first_name", "last_name", "email", "address_id",
-                         "street", "city", "state", "zip", "type")
+    return c.join(a, c["customer_id"] == a["a_customer_id"], "left").drop("a_customer_id")
+
+
+def customer_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current customer with each of its current addresses (left join)."""
+    return join_addresses(current_state_customers(spark, tables_dir), current_state_addresses(spark, tables_dir))
 
 
 def customer_state_as_of(spark: SparkSession, tables_dir: str,
