@@ -36,3 +36,6 @@ CLICKS = _row(("id", T.LongType()), ("ads_id", T.StringType()), ("user_id", T.Lo
               ("target_url", T.StringType()), ("created_at", T.LongType()))
 
 KEY = _row(("id", T.LongType()))
+
+# Columns of the tables captured by default.
+CAPTURED = {"customers": CUSTOMERS_TEXT, "addresses": ADDRESSES_TEXT, "impressions": IMPRESSIONS, "clicks": CLICKS}
