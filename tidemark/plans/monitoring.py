@@ -60,7 +60,9 @@ def hot_keys_top(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redelivered_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change messages sent again at a new offset."""
-    return logs.redeliveries(distinct_messages(Inputs(spark, tables_dir).change_frames()))
+    log = Inputs(spark, tables_dir).change_frames()
+    # Payloads are compared by digest, so none is shuffled.
+    return logs.redeliveries(distinct_messages(log.withColumns({c: F.sha2(c, 256) for c in ("key", "value")})))
 
 
 def approx_distinct_keys_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:

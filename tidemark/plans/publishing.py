@@ -19,7 +19,7 @@ from tidemark.operators import state
 from tidemark.operators.quality import freshness_check
 from tidemark.plans.inputs import Inputs, job_folder
 from tidemark.plans.state import address_changes, customer_changes, join_addresses
-from tidemark.sinks.tables import read_table, write_batch
+from tidemark.sinks.tables import batch_path, read_table, write_batch
 
 MODEL_TABLES = ("customers", "addresses")
 NIGHTS = [dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc) for day in range(3, 17)]
@@ -65,7 +65,7 @@ def publish_model(customers: DataFrame, addresses: DataFrame, captured_tables: D
 
 def visible_model(spark: SparkSession, folder: str, run: dt.datetime) -> DataFrame:
     """The model that the run at ``run`` built."""
-    return spark.read.parquet(f"{folder}/models/batch_id={_second(run)}")
+    return spark.read.parquet(batch_path(f"{folder}/models", _second(run)))
 
 
 def nightly_model_publish(spark: SparkSession, tables_dir: str, nights: Sequence[dt.datetime] = NIGHTS) -> DataFrame:

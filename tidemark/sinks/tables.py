@@ -18,9 +18,14 @@ from pyspark.sql import types as T
 BATCH_COLUMN = "batch_id"
 
 
+def batch_path(table_path: str, batch_id: int) -> str:
+    """Where one batch of a table is written."""
+    return os.path.join(table_path, f"{BATCH_COLUMN}={int(batch_id)}")
+
+
 def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
     """Write one batch of a table; writing the same batch again replaces it."""
-    df.write.mode("overwrite").parquet(os.path.join(table_path, f"{BATCH_COLUMN}={int(batch_id)}"))
+    df.write.mode("overwrite").parquet(batch_path(table_path, batch_id))
 
 
 def read_table(spark: SparkSession, table_path: str, schema=None) -> DataFrame:

@@ -1,10 +1,9 @@
 """Freshness kept up to date while the change logs stream in.
 
-Each micro-batch contributes, per topic, the greatest change time it holds;
-these partial maxima are written under the micro-batch id (so a re-run batch
-replaces its own row), and the freshness table is recomputed from all
-partials after every batch -- a handful of rows per batch and topic, not the
-messages themselves.
+Each micro-batch merges the greatest change time it holds per topic with those
+that the batch before it left, and writes the result under its own id (so a
+re-run batch replaces its own rows). The cost of a batch does not grow with the
+number of earlier ones.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from tidemark.functions.envelope import millis_to_timestamp
 from tidemark.functions.frames import OK
 from tidemark.operators.changelog import avro_envelopes, json_envelopes
 from tidemark.operators.quality import freshness_check
-from tidemark.sinks.tables import read_table, write_batch
+from tidemark.sinks.tables import batch_path, write_batch
 
 MAX_CAPTURED_TABLES = 100_000
 
@@ -54,14 +53,17 @@ def start_freshness_stream(log_stream: DataFrame, captured_tables: DataFrame,
     if len(listed) > MAX_CAPTURED_TABLES:
         raise ValueError(f"more than {MAX_CAPTURED_TABLES} captured tables listed")
     formats = {r["topic"]: r["value_format"] for r in listed}
-    partial_path = os.path.join(folder, "latest_partials")
+    latest_path = os.path.join(folder, "latest_times")
     result_path = os.path.join(folder, "freshness")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_change_times(batch, schemas(), formats), partial_path, batch_id)
-        latest = (read_table(spark, partial_path).groupBy("topic")
-                  .agg(F.max("latest_ts").alias("latest_ts")))
-        write_batch(freshness_check(captured_tables, latest, as_of), result_path, batch_id)
+        latest = latest_change_times(batch, schemas(), formats)
+        if batch_id > 0:  # batches are numbered without gaps
+            before = spark.read.schema(latest.schema).parquet(batch_path(latest_path, batch_id - 1))
+            latest = latest.unionByName(before).groupBy("topic").agg(F.max("latest_ts").alias("latest_ts"))
+        write_batch(latest, latest_path, batch_id)
+        merged = spark.read.schema(latest.schema).parquet(batch_path(latest_path, batch_id))
+        write_batch(freshness_check(captured_tables, merged, as_of), result_path, batch_id)
 
     writer = (log_stream.writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint)
