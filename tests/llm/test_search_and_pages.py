@@ -54,6 +54,26 @@ def test_license_notices_with_places(spark, docs):
     assert scan_licenses(docs).where("size(licenses) > 0").count() == 0
 
 
+def licenses_in(spark, texts):
+    found = {r.row.text: [n.license for n in r.licenses] for r in scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()}
+    return [found[text] for text in texts]
+
+
+def test_neighbouring_licenses_are_told_apart(spark):
+    header = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU %s Public License as published by the Free Software Foundation"
+    creative = "Licensed under a Creative Commons Attribution%s 4.0 International License"
+    wanted = {
+        "Licensed under the GNU General Public License, version 2": ["GPL-2.0"],
+        "Licensed under the GNU General Public Licence, version 3": ["GPL-3.0"],
+        "Licensed under the GNU General Public License, version 7": [],
+        "Licensed under the GNU Lesser General Public License, version 3 or later": ["LGPL-3.0-or-later"],
+        header % "General": ["GPL"], header % "Lesser General": ["LGPL"], header % "Affero General": ["AGPL"],
+        header % "Affero General" + ", either version 3 of the License, or (at your option) any later version.": ["AGPL-3.0-or-later"],
+        creative % "": ["CC-BY-4.0"], creative % "-NonCommercial": ["CC-BY-NC-4.0"], creative % "-NoDerivatives": ["CC-BY-ND-4.0"],
+        creative % "-NonCommercial-ShareAlike": ["CC-BY-NC-SA-4.0"], "Licensed under CC BY-SA 4.0": ["CC-BY-SA-4.0"]}
+    assert licenses_in(spark, list(wanted)) == list(wanted.values())
+
+
 def test_page_layout():
     page = """<head><title>T</title></head><p>One<p>Two &amp; <b>three</b><span hidden>no</span><script>"</p>"</script>
       <ul><li>a<li>b<ol><li>c</ol></ul><table><tr><th>Name<th>Qty<tr><td>apple<td>3</table><pre>  x\n y</pre>1 < 2<br>end"""

@@ -3,7 +3,8 @@
 Word triples of each template are winnowed: of every few neighbouring ones, the
 least by hash is kept as a fingerprint. An inverted index from fingerprints to
 places in templates picks candidates in a document, and a banded alignment of
-template and document gives the words matched and where they stand.
+template and document gives the words matched and where they stand. A template's
+telling phrases must stand there word for word, as one word may make another license.
 """
 
 from __future__ import annotations
@@ -16,34 +17,13 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import text_udf
 from tidemark.llm.contamination import words_of
+from tidemark.llm.notices import TEMPLATES, Template
 
 WINDOW, BAND = 4, 8
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
-# Notices by which texts state their license.
-TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-     compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0.
-     Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
-     "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
-    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-     documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-     rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
-     persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
-     this permission notice shall be included in all copies or substantial portions of the Software."""),
-    ("BSD", """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
-     the following conditions are met"""),
-    ("GPL-3.0", "Licensed under the GNU General Public License, version 3"),
-    ("GPL", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-     Public License as published by the Free Software Foundation"""),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "Licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-SA-4.0", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-]
+# Spellings that count as the same word in a telling phrase.
+SAME = {b"licence": b"license"}
 
 
 def winnow(codes: np.ndarray) -> set[int]:
@@ -75,18 +55,32 @@ def align(template: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[
 
 
 class TemplateIndex:
-    def __init__(self, templates: list[tuple[str, str]]):
-        split = [words_of(text.encode()) for _, text in templates]
-        self.names = [name for name, _ in templates]
-        self.ids = {word: n for n, word in enumerate(dict.fromkeys(w for words in split for w in words), 1)}
+    def __init__(self, templates: list[Template]):
+        split = [words_of(template[1].encode()) for template in templates]
+        self.names = [template[0] for template in templates]
+        telling = [[words_of(phrase.encode()) for phrase in template[2:]] for template in templates]
+        every = [*split, *(phrase for phrases in telling for phrase in phrases)]
+        self.ids = {word: n for n, word in enumerate(dict.fromkeys(w for words in every for w in words), 1)}
+        self.telling = [[self.spelled(phrase) for phrase in phrases] for phrases in telling]
         self.words = [np.array([self.ids[w] for w in words]) for words in split]
         self.places: dict[int, list[tuple[int, int]]] = {}
         for number, words in enumerate(self.words):
             codes = self.codes(words)
-            for at in winnow(codes):
+            spelled = self.spelled(split[number])
+            starts = {spelled.find(phrase) for phrase in self.telling[number] if len(phrase) > 2} - {-1}
+            for at in winnow(codes) | starts:
                 self.places.setdefault(int(codes[at]), []).append((number, at))
         self.prints = np.array(sorted(self.places))
 
+    def spelled(self, words: list[bytes]) -> str:
+        """One character a word, to search for phrases."""
+        return "".join(chr(self.ids.get(SAME.get(word, word), 0)) for word in words)
+
+    def tells(self, number: int, words: list[bytes]) -> bool:
+        """Whether all telling phrases of a template are among ``words``."""
+        spelled = self.spelled(words) if self.telling[number] else ""
+        return all(phrase in spelled for phrase in self.telling[number])
+
     def codes(self, ids: np.ndarray) -> np.ndarray:
         ids, base = ids.astype(np.int64), len(self.ids) + 1
         return (ids[:-2] * base + ids[1:-1]) * base + ids[2:]
@@ -104,12 +98,14 @@ class TemplateIndex:
         found, group = [], []
         for number, diagonal in [*diagonals, (-1, 0)]:
             if group and (number != group[-1][0] or diagonal - group[0][1] > BAND):
-                template = self.words[group[0][0]]
+                which = group[0][0]
+                template = self.words[which]
                 # The band may leave the diagonals of the hits by half its width.
-                first = group[0][1] - BAND // 2
-                count, start, end = align(template, ids, first, group[-1][1] + BAND // 2)
-                if count >= coverage * len(template):
-                    found.append((count, self.names[group[0][0]], count / len(template), start, end))
+                first, last = group[0][1] - BAND // 2, group[-1][1] + BAND // 2
+                if self.tells(which, words[max(0, first): last + len(template)]):
+                    count, start, end = align(template, ids, first, last)
+                    if count >= coverage * len(template) and self.tells(which, words[start: end + 1]):
+                        found.append((count, self.names[which], count / len(template), start, end))
                 group = []
             group.append((number, diagonal))
         kept = []
@@ -119,7 +115,7 @@ class TemplateIndex:
         return sorted(kept, key=lambda x: x[2])
 
 
-def _scanner(templates: list[tuple[str, str]], coverage: float):
+def _scanner(templates: list[Template], coverage: float):
     index = TemplateIndex(templates)
 
     def scan(text: bytes) -> tuple:
@@ -134,12 +130,13 @@ def _scanner(templates: list[tuple[str, str]], coverage: float):
     return scan
 
 
-def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None, coverage: float = 0.8) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: list[Template] | None = None, coverage: float = 0.8) -> DataFrame:
     """Find license notices in whole texts.
 
     Returns ``row`` (the document, all its columns) and ``licenses``: for each
-    notice of which at least ``coverage`` is there, in the order of the text,
-    (license, coverage, start, end), with places in characters. Where notices
+    notice of which at least ``coverage`` is there, with its telling phrases word
+    for word, in the order of the text, (license, coverage, start, end), with
+    places in characters. Where notices
     overlap, the one with most matched words stays. NULL and empty texts have
     none. Templates need three words at least.
     """
