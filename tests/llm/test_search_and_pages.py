@@ -80,6 +80,12 @@ def test_page_layout():
     assert render(page) == "One\n\nTwo & three\n\n- a\n- b\n  1. c\n\nName   Qty\napple  3\n\n  x\n y\n\n1 < 2\nend"
 
 
+def test_head_ends_without_its_end_tag():
+    assert render("<html><head><title>T</title><p>Text") == render("<html><title>T</title><p>Text") == "Text"
+    assert render("<head><meta charset=x><style>a</style>\n Text <b>on</b>") == "Text on"
+    assert render("<head><noscript><p>no</noscript><link rel=x><script>no</script></head><body>Text") == "Text"
+
+
 def test_odd_pages(spark):
     pages = ["", None, "plain", "<", '<a href="', "</p></table>", "<td>loose", "<div>" * 3000 + "deep", "<!-- open", "<script>x"]
     table = spark.createDataFrame([(p, "t") for p in pages], "html string, text string")

@@ -21,7 +21,9 @@ HIDING = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head script style template noscript iframe object audio video canvas svg math datalist".split())
+UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas svg math datalist".split())
+# What may stand in a head; any other tag, and text, ends it.
+IN_HEAD = frozenset("title meta link base style script noscript template".split())
 RAW = frozenset("script style textarea title".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr".split())
 BLOCKS = PARAGRAPHS | frozenset(
@@ -106,6 +108,8 @@ class Page:
         self.seen: dict[str, int] = {}
 
     def text(self, text: str) -> None:
+        if self.open[-1].tag == "head" and text.strip(" \t\n\r\f"):
+            self.end()
         top = self.open[-1]
         if top.hidden or not text:
             return
@@ -118,6 +122,8 @@ class Page:
         top.pieces.append(f"\0{text}\0" if top.pre else text)
 
     def start(self, tag: str, attributes: str) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.end()
         if tag in BLOCKS and self.seen.get("p"):
             self.close(("p",), ("td", "th", "table", "li", "button", "blockquote", "div"))
         ends = IMPLIED_ENDS.get(tag)
