@@ -86,6 +86,16 @@ def test_head_ends_without_its_end_tag():
     assert render("<head><noscript><p>no</noscript><link rel=x><script>no</script></head><body>Text") == "Text"
 
 
+def test_only_hiding_attributes_hide():
+    shown = ['title="the hidden cost of"', 'data-note="a hidden gem here"', 'title="display:none"', "class=hidden", 'data-hidden="1"',
+             'style="--display:none"', 'style="display:none;display:block"']
+    unseen = ["hidden", 'HIDDEN=""', 'title="a"hidden', 'style="color:red; Display : none !important"', "style=visibility:hidden", "style='display:none'"]
+    for attributes in shown:
+        assert render(f"<div {attributes}>a</div>b") == "a\nb", attributes
+    for attributes in unseen:
+        assert render(f"<div {attributes}>a</div>b") == "b", attributes
+
+
 def test_odd_pages(spark):
     pages = ["", None, "plain", "<", '<a href="', "</p></table>", "<td>loose", "<div>" * 3000 + "deep", "<!-- open", "<script>x"]
     table = spark.createDataFrame([(p, "t") for p in pages], "html string, text string")

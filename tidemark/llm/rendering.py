@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import text_udf
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|<[!?][^>]*>""", re.S)
-HIDING = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden""", re.I)
+ATTRIBUTE = re.compile(r"""([^ \t\n\r\f/=][^ \t\n\r\f/=]*)(?:[ \t\n\r\f]*=[ \t\n\r\f]*("[^"]*"|'[^']*'|[^ \t\n\r\f]*))?""")
+COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -49,6 +50,20 @@ IMPLIED_ENDS = {
 WIDEST = 40
 
 
+def hides(attributes: str) -> bool:
+    """Whether an element's own attributes keep it from being shown."""
+    lower = attributes.lower()
+    if "hidden" not in lower and "style" not in lower:
+        return False
+    values: dict[str, str] = {}
+    for name, value in ATTRIBUTE.findall(lower):
+        # Of repeated attributes the first counts, of repeated declarations the last.
+        values.setdefault(name, value[1:-1] if value[:1] in ("'", '"') else value)
+    style = COMMENT.sub("", html.unescape(values.get("style", "")))
+    declared = {name.strip(): value.replace("!", " ").split()[:1] for name, _, value in (part.partition(":") for part in style.split(";"))}
+    return "hidden" in values or declared.get("display") == ["none"] or declared.get("visibility") == ["hidden"]
+
+
 class Element:
     """An open element: what it adds to the text so far, and whether it is seen."""
 
@@ -136,7 +151,7 @@ class Page:
             if tag == "hr":
                 top.pieces.append(2)
         else:
-            hidden = tag in UNSEEN or (attributes != "" and HIDING.search(attributes) is not None)
+            hidden = tag in UNSEEN or hides(attributes)
             element = Element(tag, top, hidden)
             self.open.append(element)
             self.seen[tag] = self.seen.get(tag, 0) + 1
