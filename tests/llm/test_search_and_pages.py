@@ -96,6 +96,15 @@ def test_only_hiding_attributes_hide():
         assert render(f"<div {attributes}>a</div>b") == "b", attributes
 
 
+def test_formulas_and_labels_of_drawings_are_shown():
+    assert render("So <math><semantics><mrow><mi>x</mi><mo>=</mo><mspace/><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math>.") == "So x=2."
+    drawing = "<svg><title>no</title><defs><text>no</text></defs>no<g><text x=1>One</text><path d='M0'/><text>T<tspan>wo</tspan></text></g></svg>"
+    assert render(f"<p>See {drawing} here") == "See One Two here"
+    assert render('<a href="/"><svg class="icon"/>Home</a> <a><svg><title/><use href="#a"/></svg>Shop</a>') == "Home Shop"
+    assert render("<svg><path><p>Text") == "Text"
+    assert render("<svg><foreignObject><div>In</div></foreignObject><style>a</style></svg>side") == "In\nside"
+
+
 def test_odd_pages(spark):
     pages = ["", None, "plain", "<", '<a href="', "</p></table>", "<td>loose", "<div>" * 3000 + "deep", "<!-- open", "<script>x"]
     table = spark.createDataFrame([(p, "t") for p in pages], "html string, text string")

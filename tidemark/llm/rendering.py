@@ -22,7 +22,7 @@ COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas svg math datalist".split())
+UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas datalist".split())
 # What may stand in a head; any other tag, and text, ends it.
 IN_HEAD = frozenset("title meta link base style script noscript template".split())
 RAW = frozenset("script style textarea title".split())
@@ -31,6 +31,13 @@ BLOCKS = PARAGRAPHS | frozenset(
     "address article aside body caption center details dd div dt fieldset figcaption footer form header html legend li "
     "main nav optgroup option section summary".split())
 
+# Inside svg and math: what is not shown, what holds HTML again, and the HTML tags that end them.
+FOREIGN_UNSEEN = frozenset("annotation annotation-xml mphantom desc metadata defs symbol clippath mask pattern marker".split())
+HOLDS_HTML = frozenset("foreignobject mi mo mn ms mtext".split())
+ENDS_FOREIGN = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol "
+    "p pre ruby s small span strong strike sub sup table tt u ul var".split())
+
 # Elements that a start tag closes, and those beyond which it closes nothing.
 IMPLIED_ENDS = {
     "li": ("li", ("ul", "ol")),
@@ -67,7 +74,7 @@ def hides(attributes: str) -> bool:
 class Element:
     """An open element: what it adds to the text so far, and whether it is seen."""
 
-    __slots__ = ("tag", "hidden", "pre", "pieces", "rows", "count")
+    __slots__ = ("tag", "hidden", "pre", "pieces", "rows", "count", "foreign", "drawing")
 
     def __init__(self, tag: str, parent: Element | None, hidden: bool):
         self.tag = tag
@@ -77,6 +84,10 @@ class Element:
         self.pieces = [] if parent is None or own else parent.pieces
         self.rows = [] if tag == "table" else None
         self.count = 0
+        # Whether svg or math rules hold inside, and whether text there is no label of a drawing.
+        inside = parent is not None and parent.foreign
+        self.foreign = tag in ("svg", "math") or (inside and tag not in HOLDS_HTML)
+        self.drawing = tag == "svg" or (parent is not None and parent.drawing and not (inside and tag in ("text", "foreignobject")))
 
 
 def layout(pieces: list) -> str:
@@ -126,7 +137,7 @@ class Page:
         if self.open[-1].tag == "head" and text.strip(" \t\n\r\f"):
             self.end()
         top = self.open[-1]
-        if top.hidden or not text:
+        if top.hidden or top.drawing or not text:
             return
         if "&" in text:
             text = html.unescape(text)
@@ -139,6 +150,10 @@ class Page:
     def start(self, tag: str, attributes: str) -> None:
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
             self.end()
+        while self.open[-1].foreign and tag in ENDS_FOREIGN:
+            self.end()
+        if (self.open[-1].foreign or tag in ("svg", "math")) and ATTRIBUTE.sub("", attributes).endswith("/"):
+            return
         if tag in BLOCKS and self.seen.get("p"):
             self.close(("p",), ("td", "th", "table", "li", "button", "blockquote", "div"))
         ends = IMPLIED_ENDS.get(tag)
@@ -151,7 +166,7 @@ class Page:
             if tag == "hr":
                 top.pieces.append(2)
         else:
-            hidden = tag in UNSEEN or hides(attributes)
+            hidden = tag in UNSEEN or (top.foreign and tag in FOREIGN_UNSEEN) or hides(attributes)
             element = Element(tag, top, hidden)
             self.open.append(element)
             self.seen[tag] = self.seen.get(tag, 0) + 1
@@ -160,6 +175,8 @@ class Page:
             if tag in BLOCKS and tag not in ("table", "caption"):
                 nested = tag in ("ul", "ol") and self.seen.get("li", 0) > 0
                 element.pieces.append(2 if tag in PARAGRAPHS and not nested else 1)
+            if tag == "text" and top.foreign:
+                element.pieces.append(" ")
             if tag == "li":
                 self.mark()
             elif tag == "tr":
@@ -204,6 +221,8 @@ class Page:
                 if not table.rows:
                     table.rows.append([])
                 table.rows[-1].append(cell)
+        elif tag == "text" and parent.foreign:
+            parent.pieces.append(" ")
         elif tag == "caption":
             parent.pieces += [layout(element.pieces), 1]
         elif tag == "table":
@@ -232,7 +251,7 @@ def render(page: str) -> str:
             tree.close((tag,), () if tag in ("table", "body", "html") else ("table",))
             continue
         tree.start(tag, match[3])
-        if tag in RAW:
+        if tag in RAW and not tree.open[-1].foreign:
             end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             tree.text(page[at: end.start() if end else len(page)])
             tree.close((tag,))
