@@ -74,6 +74,21 @@ def test_neighbouring_licenses_are_told_apart(spark):
     assert licenses_in(spark, list(wanted)) == list(wanted.values())
 
 
+def test_common_notices_are_known(spark):
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    wanted = {
+        "// SPDX-License-Identifier: EPL-2.0\n": ["EPL-2.0"],
+        "(SPDX-License-Identifier: (MIT OR Apache-2.0) AND GPL-2.0-only WITH Classpath-exception-2.0).":
+            ["(MIT OR Apache-2.0) AND GPL-2.0-only WITH Classpath-exception-2.0"],
+        f"{isc}, provided that the above copyright notice and this permission notice appear in all copies.": ["ISC"],
+        f"{isc}.\n\nTHE SOFTWARE IS PROVIDED": ["0BSD"],
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.": ["CC0-1.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0": ["EPL-1.0"],
+        "GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991": ["GPL-2.0"], "Released under the BSD 3-Clause License": ["BSD-3-Clause"]}
+    assert licenses_in(spark, list(wanted)) == list(wanted.values())
+
+
 def test_page_layout():
     page = """<head><title>T</title></head><p>One<p>Two &amp; <b>three</b><span hidden>no</span><script>"</p>"</script>
       <ul><li>a<li>b<ol><li>c</ol></ul><table><tr><th>Name<th>Qty<tr><td>apple<td>3</table><pre>  x\n y</pre>1 < 2<br>end"""

@@ -22,6 +22,9 @@ from tidemark.llm.notices import TEMPLATES, Template
 WINDOW, BAND = 4, 8
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
+# The line by which source files name their license, with any SPDX license expression.
+SPDX_ID = rb"\(*[0-9A-Za-z](?:[0-9A-Za-z.:+-]*[0-9A-Za-z+])?\)*"
+SPDX_LINE = re.compile(rb"SPDX-License-Identifier:[ \t]*(" + SPDX_ID + rb"(?:[ \t]+(?:AND|OR|WITH)[ \t]+" + SPDX_ID + rb")*)")
 # Spellings that count as the same word in a telling phrase.
 SAME = {b"licence": b"license"}
 
@@ -66,9 +69,8 @@ class TemplateIndex:
         self.places: dict[int, list[tuple[int, int]]] = {}
         for number, words in enumerate(self.words):
             codes = self.codes(words)
-            spelled = self.spelled(split[number])
-            starts = {spelled.find(phrase) for phrase in self.telling[number] if len(phrase) > 2} - {-1}
-            for at in winnow(codes) | starts:
+            # One changed word must not cost a short notice all its fingerprints.
+            for at in range(len(codes)) if len(codes) <= 2 * WINDOW else winnow(codes):
                 self.places.setdefault(int(codes[at]), []).append((number, at))
         self.prints = np.array(sorted(self.places))
 
@@ -76,9 +78,8 @@ class TemplateIndex:
         """One character a word, to search for phrases."""
         return "".join(chr(self.ids.get(SAME.get(word, word), 0)) for word in words)
 
-    def tells(self, number: int, words: list[bytes]) -> bool:
-        """Whether all telling phrases of a template are among ``words``."""
-        spelled = self.spelled(words) if self.telling[number] else ""
+    def tells(self, number: int, spelled: str) -> bool:
+        """Whether all telling phrases of a template are in ``spelled``."""
         return all(phrase in spelled for phrase in self.telling[number])
 
     def codes(self, ids: np.ndarray) -> np.ndarray:
@@ -95,6 +96,7 @@ class TemplateIndex:
         hits = np.isin(codes, self.prints)
         diagonals = sorted((number, at - place) for at, code in zip(here[hits].tolist(), codes[hits].tolist())
                            for number, place in self.places[code])
+        spelled = self.spelled(words) if diagonals else ""
         found, group = [], []
         for number, diagonal in [*diagonals, (-1, 0)]:
             if group and (number != group[-1][0] or diagonal - group[0][1] > BAND):
@@ -102,9 +104,9 @@ class TemplateIndex:
                 template = self.words[which]
                 # The band may leave the diagonals of the hits by half its width.
                 first, last = group[0][1] - BAND // 2, group[-1][1] + BAND // 2
-                if self.tells(which, words[max(0, first): last + len(template)]):
+                if self.tells(which, spelled[max(0, first): last + len(template)]):
                     count, start, end = align(template, ids, first, last)
-                    if count >= coverage * len(template) and self.tells(which, words[start: end + 1]):
+                    if count >= coverage * len(template) and self.tells(which, spelled[start: end + 1]):
                         found.append((count, self.names[which], count / len(template), start, end))
                 group = []
             group.append((number, diagonal))
@@ -119,13 +121,20 @@ def _scanner(templates: list[Template], coverage: float):
     index = TemplateIndex(templates)
 
     def scan(text: bytes) -> tuple:
-        found = index.find(text, coverage)
-        if not found:
-            return [], [], [], []
-        spans = [match.span() for match in WORD.finditer(text)]
+        found = []
+        for line in SPDX_LINE.finditer(text):
+            # A bracket opened before the line may close right after it.
+            extra = max(0, line[1].count(b")") - line[1].count(b"("))
+            found.append((line[1][:len(line[1]) - extra].decode(), 1.0, line.start(), line.end() - extra))
+        lines, notices = list(found), index.find(text, coverage)
+        spans = [match.span() for match in WORD.finditer(text)] if notices else []
+        for license, share, first, last in notices:
+            start, end = spans[first][0], spans[last][1]
+            if all(end <= line[2] or start >= line[3] for line in lines):
+                found.append((license, share, start, end))
+        found.sort(key=lambda x: x[2])
         length = lambda upto: len(text[:upto].decode("utf-8", "replace"))
-        return ([f[0] for f in found], [f[1] for f in found],
-                [length(spans[f[2]][0]) for f in found], [length(spans[f[3]][1]) for f in found])
+        return [f[0] for f in found], [f[1] for f in found], [length(f[2]) for f in found], [length(f[3]) for f in found]
 
     return scan
 
@@ -137,7 +146,8 @@ def scan_licenses(docs: DataFrame, templates: list[Template] | None = None, cove
     notice of which at least ``coverage`` is there, with its telling phrases word
     for word, in the order of the text, (license, coverage, start, end), with
     places in characters. Where notices
-    overlap, the one with most matched words stays. NULL and empty texts have
+    overlap, the one with most matched words stays. Lines with an SPDX license
+    identifier count as notices of the license expression they give. NULL and empty texts have
     none. Templates need three words at least.
     """
     found = text_udf("license array<string>, coverage array<double>, start array<long>, end array<long>",
