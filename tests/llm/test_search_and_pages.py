@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tidemark.llm.hosts import filter_urls
+from tidemark.llm.hosts import filter_urls, spread_trust
 from tidemark.llm.knn import top_k
 from tidemark.llm.licenses import scan_licenses
 from tidemark.llm.rendering import extract_text, render
@@ -54,6 +54,13 @@ def test_license_notices_with_places(spark, docs):
     assert scan_licenses(docs).where("size(licenses) > 0").count() == 0
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    links = spark.createDataFrame([(f"h{i + 1}", f"h{i}", 1) for i in range(23)], "source string, target string, weight long").coalesce(1)
+    seeds = spark.createDataFrame([("h0", 0, 1)], "host string, trust int, distrust int")
+    found = {r.host: r.distrust for r in spread_trust(links, seeds, least=0.5).collect()}
+    assert len(found) == 24 and abs(found["h23"] - 0.85**23) < 1e-9
+
+
 def licenses_in(spark, texts):
     found = {r.row.text: [n.license for n in r.licenses] for r in scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()}
     return [found[text] for text in texts]

@@ -42,13 +42,14 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Co
     return F.coalesce(*fits) if fits else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 20, least: float = 1e-4) -> DataFrame:
+def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, least: float = 1e-4) -> DataFrame:
     """Personalised PageRank over weighted links between hosts.
 
     ``links`` has (source, target, weight), ``seeds`` (host, trust, distrust).
     A host passes its trust on along its links and its distrust back along the
-    links to it, each in proportion to their weights. Ends after ``rounds``, or
-    when less than ``least`` of each seed is still moving.
+    links to it, each in proportion to their weights. Ends when at most ``least``
+    of all that the seeds gave is still moving and no more hosts are reached, so
+    that every host linked to a seed has a score. ``damping`` is below 1.
     """
     total = lambda side: links.groupBy(F.col(side).alias("host")).agg(F.sum("weight").alias("total"))
     ways = [links.join(total(side), links[side] == F.col("host")).select(
@@ -58,16 +59,14 @@ def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, roun
     moving = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "score")).where("score > 0")
     moving = stored(moving.withColumn("score", F.col("score").cast("double")))
     # Each round moves on what arrived in the last; a host's score is all that it got.
-    got, started = [moving], moving.count()
-    for _ in range(rounds if started else 0):
+    every, started = moving, moving.count()
+    while started:
         moving = stored(moving.withColumnsRenamed({"host": "from"}).join(ways, ["kind", "from"])
                         .groupBy(F.col("to").alias("host"), "kind").agg((damping * F.sum(F.col("score") * F.col("share"))).alias("score")))
-        if (moving.agg(F.sum("score")).first()[0] or 0) <= least * started:
+        left = moving.agg(F.sum("score")).first()[0] or 0
+        if not left or (left <= least * started and moving.join(every, ["host", "kind"], "left_anti").isEmpty()):
             break
-        got.append(moving)
-    every = got[0]
-    for more in got[1:]:
-        every = every.unionByName(more)
+        every = every.unionByName(moving)
     return every.groupBy("host").agg(*[F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind) for kind in ("trust", "distrust")])
 
 
