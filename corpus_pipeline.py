@@ -39,12 +39,24 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep of each group of near copies the document with the least ``doc_id``.
+    """Keep one document of each group of near copies: that with the least ``doc_id``.
 
-    Documents without ``doc_id`` cannot be told apart and stay.
+    Documents without ``doc_id`` come last. Rows are told apart by ``doc_id``
+    and text together, as an id may be missing or repeated.
     """
-    copies = near_duplicates(docs, words=4, max_bits=4).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    key = F.xxhash64("doc_id", "text").alias("key")
+    groups = (near_duplicates(docs.select(key.alias("doc_id"), "text"), words=4, max_bits=4)
+              .groupBy(F.col("doc_id").alias("key")).agg(F.min("component_id").alias("group"), F.count("*").alias("n")))
+    members = stored(groups.join(docs.select(key, "doc_id").distinct(), "key"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key"))
+    kept = members.groupBy("group").agg(first.alias("first")).select("first.key", F.lit(True).alias("kept"))
+    # Documents that go, and kept ones that have several equal rows.
+    listed = stored(members.join(kept, "key", "left").where("kept is null or n > 1").select("key", "kept"))
+    rows, repeated = docs.select(F.struct("*").alias("row"), key), listed.where("kept")
+    left = rows.join(listed, "key", "left_anti")
+    if not repeated.isEmpty():
+        left = left.unionByName(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]).select("row", "key"))
+    return left.select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

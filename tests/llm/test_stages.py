@@ -20,3 +20,10 @@ def test_stages_on_odd_and_empty_tables(spark, docs, no_docs, small_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, no_docs, small_dir).count() == 0
         stage(spark, docs, small_dir).count()
+
+
+def test_one_near_copy_stays_of_each_group(spark):
+    one, other, third = (" ".join(f"{word}{i}" for i in range(40)) for word in ("a", "b", "c"))
+    rows = [(1, one), (1, one), (2, one), (None, one), (None, other), (None, other), (3, third), (1, third), (5, None)]
+    found = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(1, one), (None, other), (1, third), (5, None)], key=str)
