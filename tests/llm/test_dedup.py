@@ -13,7 +13,7 @@ import xxhash
 from tidemark.llm.components import components
 from tidemark.llm.contamination import mark_contamination
 from tidemark.llm.lines import drop_repeated_lines, perfect_hash, slots
-from tidemark.llm.simhash import link_fingerprints, near_duplicates, position_sets
+from tidemark.llm.simhash import link_fingerprints, link_list, near_duplicates, position_sets
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -56,9 +56,9 @@ def test_groups_of_near_copies(docs, rows):
 @pytest.mark.parametrize("long", [32_768, 64])
 def test_links_connect_what_near_bits_connect(spark, long):
     rng = np.random.default_rng(4)
-    centres = rng.integers(-2**63, 2**63, 3)
-    prints = np.unique([int(c) ^ sum(1 << int(b) for b in rng.choice(63, rng.integers(0, 6), False))
-                        for c in centres for _ in range(120)])
+    centres = rng.integers(0, 2**64, 3, np.uint64)
+    flipped = [int(c) ^ sum(1 << int(b) for b in rng.choice(64, rng.integers(0, 6), False)) for c in centres for _ in range(120)]
+    prints = np.unique(np.array(flipped, np.uint64).view(np.int64))
     group = {i: i for i in range(len(prints))}
 
     def root(i):
@@ -75,6 +75,12 @@ def test_links_connect_what_near_bits_connect(spark, long):
     assert {i: found.get(i, i) for i in group} == {i: root(i) for i in group}
 
 
+@pytest.mark.parametrize("bit", range(64))
+def test_every_single_bit_links(bit):
+    prints = np.array([0x799105063924CC8B, 0x799105063924CC8B ^ 1 << bit], np.uint64).view(np.int64)
+    assert link_list(prints, 1) == [(0, 1)]
+
+
 def test_position_sets_meet_every_match():
     assert all(any(set(s) <= set(m) for s in position_sets(4, 3)) for m in combinations(range(8), 4))
 

@@ -61,7 +61,7 @@ def position_sets(shared: int, size: int) -> list[tuple[int, ...]]:
 
 def _near(one: np.ndarray, other: np.ndarray, bits: int) -> np.ndarray:
     """Which pairs share enough positional bytes and then differ in few enough bits."""
-    apart = np.atleast_1d(one ^ other)
+    apart = np.atleast_1d(one ^ other).view(np.uint64)  # bits of signed numbers count as those of their size
     tally = (apart.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
     near = tally >= 8 - bits
     near[near] = np.bitwise_count(apart[near]) <= bits
