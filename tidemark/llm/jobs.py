@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import table
 from tidemark.llm.contamination import mark_contamination
+from tidemark.llm.divergence import source_divergence
 from tidemark.llm.hosts import filter_urls
+from tidemark.llm.interactions import audit_filters, text_failures
 from tidemark.llm.rendering import extract_text
 from tidemark.llm.knn import top_k
 from tidemark.llm.licenses import scan_licenses
@@ -104,3 +106,23 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda sum_, piece: sum_ + piece["n_words"])
     return plan_mix(table(spark, tables_dir, "documents").select("doc_id", "source", "text")).select(
         "doc_id", "size", "source_size", "target", F.coalesce(taken, F.lit(0)).cast("long").alias("taken"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language, order of the five text filters and step: what the filter removes there.
+
+    ``good_lost`` and ``toxic_lost`` count removed documents labelled of good
+    quality and toxic; a document counts if any of its labels says so.
+    """
+    failed = text_failures(table(spark, tables_dir, "documents").select("doc_id", "lang", "text"))
+    labels = table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good_lost"), F.max(F.col("toxic") == 1).alias("toxic_lost"))
+    rows = failed.withColumnRenamed("lang", "part").join(labels, "doc_id", "left")
+    return audit_filters(rows, "ABCDE", ["good_lost", "toxic_lost"]).select(
+        "part", F.array_join("order", "").alias("filter_order"), "step", "kept", "removed", "redundant",
+        "unique_fails", "good_lost", "toxic_lost", "shapley")
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language and source: how far every other source is, and the words it stands out by."""
+    return source_divergence(table(spark, tables_dir, "documents").select("lang", "source", "text"))
