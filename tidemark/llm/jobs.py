@@ -14,6 +14,7 @@ from tidemark.llm.contamination import mark_contamination
 from tidemark.llm.divergence import source_divergence
 from tidemark.llm.hosts import filter_urls
 from tidemark.llm.interactions import audit_filters, text_failures
+from tidemark.llm.jaccard import similar_documents
 from tidemark.llm.rendering import extract_text
 from tidemark.llm.knn import top_k
 from tidemark.llm.licenses import scan_licenses
@@ -126,3 +127,8 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per language and source: how far every other source is, and the words it stands out by."""
     return source_divergence(table(spark, tables_dir, "documents").select("lang", "source", "text"))
+
+
+def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how many word 3-grams it has and the least ``doc_id`` it is similar to."""
+    return similar_documents(table(spark, tables_dir, "documents").select("doc_id", "text"))
