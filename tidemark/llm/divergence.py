@@ -1,9 +1,9 @@
 """How far the sources of a language differ in their choice of words.
 
 Words are counted under 64-bit digests, so the counting shuffles move no text.
-The least and greatest word of each frequent digest show whether two words
-share it; those are split and counted by word. Words return as text only where
-they reach the result.
+The least and greatest word of each digest show whether two words share it;
+those are split and counted again by word. Words return as text only where they
+reach the result.
 """
 
 from __future__ import annotations
@@ -20,38 +20,61 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import stored
 from tidemark.session import ship_package
 
-# A task writes out its counts when it holds so many words.
-HELD_WORDS = 500_000
+# A task gives out its counts when it holds so many words.
+HELD_WORDS = 1_000_000
+IN_DOCS = 2**40  # documents are counted in the upper bits of a word's count
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 COUNTS = "lang string, source string, digest long, word string, n long, docs long"
 
 
-def _counter(digest_bits: int):
+def _digests(words, digest_bits: int) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64) >> 64 - digest_bits
+
+
+def _counter(digest_bits: int, with_words: bool):
     """Task function: how often each word occurs per language and source, and in how many documents."""
-    def flush(held) -> pa.RecordBatch:
-        rows = [(lang, source, xxhash.xxh3_64_intdigest(word) % 2**digest_bits - 2**(digest_bits - 1),
-                 word.decode("utf-8", "replace"), n, docs[word])
-                for (lang, source), (all_, docs) in held.items() for word, n in all_.items()]
-        columns = list(zip(*rows)) or [()] * 6
-        types = [pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                          names=["lang", "source", "digest", "word", "n", "docs"])
+    def flush(held: dict) -> Iterator[pa.RecordBatch]:
+        for (lang, source), counts in held.items():
+            packed = np.fromiter(counts.values(), np.int64, len(counts))
+            word = pa.array(list(counts), pa.binary()).cast(pa.string()) if with_words else pa.array([""] * len(counts), pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(counts), pa.string()), pa.array([source] * len(counts), pa.string()),
+                 pa.array(_digests(counts, digest_bits)), word, pa.array(packed % IN_DOCS), pa.array(packed // IN_DOCS)],
+                names=["lang", "source", "digest", "word", "n", "docs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = defaultdict(lambda: (Counter(), Counter())), 0
+        held, size = defaultdict(dict), 0
         for batch in batches:
-            for lang, source, text in zip(*(batch.column(i) for i in range(3))):
-                words = Counter(text.as_py().translate(LETTERS).split())
-                all_, docs = held[lang.as_py(), source.as_py()]
-                size -= len(all_)
-                all_.update(words)
-                docs.update(words.keys())
-                size += len(all_)
+            for lang, source, text in zip(*(batch.column(name).to_pylist() for name in ("lang", "source", "text"))):
+                counts = held[lang, source]
+                size -= len(counts)
+                for word, n in Counter(text.translate(LETTERS).split()).items():
+                    counts[word] = counts.get(word, 0) + n + IN_DOCS
+                size += len(counts)
                 if size > HELD_WORDS:
-                    yield flush(held)
+                    yield from flush(held)
                     held.clear()
                     size = 0
-        yield flush(held)
+        yield from flush(held)
+
+    return run
+
+
+def _speller(digest_bits: int):
+    """Task function: the different words of the texts under their digests."""
+    def flush(words: set) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(_digests(words, digest_bits)), pa.array(list(words), pa.binary()).cast(pa.string())],
+                                          names=["digest", "word"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = set()
+        for batch in batches:
+            for text in batch.column("text"):
+                words.update(text.as_py().translate(LETTERS).split())
+                if len(words) > HELD_WORDS:
+                    yield flush(words)
+                    words.clear()
+        yield flush(words)
 
     return run
 
@@ -97,8 +120,16 @@ def _gap(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), p + q)
 
 
-def _count(words: DataFrame, *by: str) -> DataFrame:
-    return words.groupBy("lang", "source", "digest", *by).agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+def _frequent(counts: DataFrame, min_docs: int) -> DataFrame:
+    """Words in at least ``min_docs`` documents of a language, with their counts by source.
+
+    One shuffle serves both sums; a word has one entry per source at most.
+    """
+    by_source = (counts.repartition("lang", "digest").groupBy("lang", "digest", "word", "source")
+                 .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
+    return (by_source.groupBy("lang", "digest", "word")
+            .agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n"), F.collect_list(F.struct("source", "n")).alias("sources"))
+            .where(F.col("docs") >= min_docs).drop("docs"))
 
 
 def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10, digest_bits: int = 64) -> DataFrame:
@@ -123,22 +154,16 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10, digest
     ship_package()
     blank = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
     docs = docs.select(blank("lang"), blank("source"), blank("text").cast("binary").alias("text"))
-    words = stored(docs.mapInArrow(_counter(digest_bits), COUNTS))
-    cells = stored(_count(words).withColumn("word", F.lit("")))
-    frequent = F.sum("docs") >= min_docs
-    wanted = cells.groupBy("lang", "digest").agg(frequent.alias("kept")).where("kept").select("digest").distinct()
-    names = stored(words.join(wanted, "digest", "left_semi").groupBy("digest")
-                   .agg(F.min("word").alias("least"), F.max("word").alias("greatest")))
+    count = lambda with_words: docs.mapInArrow(_counter(digest_bits, with_words), COUNTS)
+    kept = stored(_frequent(count(False), min_docs))
+    names = stored(docs.select("text").mapInArrow(_speller(digest_bits), "digest long, word string").groupBy("digest")
+                   .agg(F.min("word").alias("least"), F.max("word").alias("greatest")).join(kept, "digest", "left_semi"))
     shared = names.where("least <> greatest").select("digest")
     if not shared.isEmpty():
-        cells = (cells.join(shared, "digest", "left_anti")
-                 .unionByName(_count(words.join(shared, "digest", "left_semi"), "word")))
-
-    kept = (cells.groupBy("lang", "digest", "word").agg(frequent.alias("kept"), F.sum("n").alias("lang_n"))
-            .where("kept").drop("kept"))
-    cells = stored(cells.join(kept, ["lang", "digest", "word"]).drop("docs"))
-    langs = (cells.groupBy("lang", "digest", "word").agg(F.first("lang_n").alias("n")).groupBy("lang")
-             .agg(F.count("*").alias("words"), F.sum("n").alias("lang_all")))
+        split = _frequent(count(True).join(shared, "digest", "left_semi"), min_docs)
+        kept = stored(kept.join(shared, "digest", "left_anti").unionByName(split))
+    cells = kept.select("lang", "digest", "word", "lang_n", F.explode("sources").alias("of")).select("*", "of.source", "of.n").drop("of")
+    langs = kept.groupBy("lang").agg(F.count("*").alias("words"), F.sum("lang_n").alias("lang_all"))
     zero = lambda name: F.coalesce(name, F.lit(0)).alias(name)
     groups = stored(docs.select("lang", "source").distinct()
                     .join(cells.groupBy("lang", "source").agg(F.sum("n").alias("all")), ["lang", "source"], "left")
