@@ -3,16 +3,19 @@
 Validation and the header split are built-in expressions. Decoding a body is
 the only step Spark cannot express natively; it runs as one ``mapInArrow``
 stage that receives Arrow batches of ``schema_id, body`` plus whatever columns
-the caller kept, compiles each writer schema once per task, and appends
+the caller kept, compiles each writer schema once per task, reads all bodies of
+a schema field by field, and appends
 ``record_json`` and ``decode_error``. Passed-through columns are handed back
 as the same Arrow arrays, so only the body is touched in Python.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tidemark.functions import avro
+from tidemark.functions.columnar import NotColumnar, compile_columns
 from tidemark.functions.fitting import compile_fitter
 from tidemark.session import ship_package
 from tidemark.functions.frames import (BAD_MAGIC, HEADER_BYTES, OK, TOO_SHORT, frame_body,
@@ -31,6 +35,9 @@ BAD_BODY = "bad_body"
 
 # Reasons a non-NULL frame cannot be decoded, in the order they are checked.
 FAILURE_REASONS = (TOO_SHORT, BAD_MAGIC, UNKNOWN_SCHEMA, BAD_BODY)
+ERRORS = [None, UNKNOWN_SCHEMA, BAD_BODY]
+
+BodyReader = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[pa.Array, np.ndarray]]
 
 
 def with_frame_parts(log: DataFrame, value: str = "value") -> DataFrame:
@@ -72,16 +79,37 @@ def _string_type_like(arrow_type: pa.DataType) -> pa.DataType:
     return pa.large_string() if large else pa.string()
 
 
-def _reader_of(schema_text: str):
-    """The body reader of a registered schema; of an invalid one, no body decodes."""
+def _body_slices(bodies: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buffer that holds all bodies, and where each begins and ends in it."""
+    _, offsets, data = bodies.buffers()
+    wide = pa.types.is_large_binary(bodies.type)
+    ends = np.frombuffer(offsets, np.int64 if wide else np.int32)[bodies.offset: bodies.offset + len(bodies) + 1].astype(np.int64)
+    return np.frombuffer(data or b"", np.uint8), ends[:-1], ends[1:]
+
+
+def _reader_of(schema_text: str, reader: T.StructType | None, value_type: pa.DataType) -> BodyReader:
+    """The reader of a registered schema: by column, or body by body where that
+    does not apply. With an invalid schema, no body decodes."""
     try:
-        return avro.compile_schema(schema_text)
-    except avro.AvroSchemaError as exc:
-        problem = str(exc)
+        return compile_columns(schema_text, reader)
+    except NotColumnar:
+        pass
+    render = avro.to_json if reader is None else compile_fitter(reader)
+    try:
+        read = avro.compile_schema(schema_text)
+    except avro.AvroSchemaError:
+        return lambda data, starts, ends: (pa.nulls(len(starts), value_type), np.ones(len(starts), bool))
+
+    def read_bodies(data, starts, ends):
+        values, bad = [None] * len(starts), np.zeros(len(starts), bool)
+        for i, (start, end) in enumerate(zip(starts.tolist(), ends.tolist())):
+            try:
+                values[i] = render(read(data[start:end].tobytes()))
+            except avro.AvroDecodeError:
+                bad[i] = True
+        return pa.array(values, value_type), bad
 
-        def fail(body):
-            raise avro.AvroDecodeError(problem)
-        return fail
+    return read_bodies
 
 
 def decode_avro(df: DataFrame, schemas: Mapping[int, str], id_col: str = "schema_id",
@@ -112,40 +140,39 @@ def decode_avro(df: DataFrame, schemas: Mapping[int, str], id_col: str = "schema
         T.StructField(json_col, out_type), T.StructField(error_col, T.StringType())])
     arrow_type = to_arrow_type(reader) if reader is not None else None
 
+    value_type = arrow_type if arrow_type is not None else pa.string()
+
     def run(batches):
         registry = shared.value
-        readers: dict[int, object] = {}
-        fit = compile_fitter(reader) if reader is not None else None
-        render = fit if fit is not None else avro.to_json
+        readers: dict[int, BodyReader] = {}
         for batch in batches:
-            ids = batch.column(id_index).to_pylist()
-            bodies = batch.column(body_index).to_pylist()
-            texts: list = []
-            errors: list = []
-            for schema_id, body in zip(ids, bodies):
-                if body is None or schema_id is None:
-                    texts.append(None)
-                    errors.append(None)
+            ids, bodies = batch.column(id_index), batch.column(body_index)
+            known = pc.and_(ids.is_valid(), bodies.is_valid()).to_numpy(zero_copy_only=False)
+            numbers = ids.fill_null(-1).to_numpy(zero_copy_only=False)
+            data, starts, ends = _body_slices(bodies)
+            order, found = [], []
+            errors = np.zeros(len(ids), np.int64)  # places in ERRORS
+            for schema_id in np.unique(numbers[known]).tolist():
+                rows = np.flatnonzero(known & (numbers == schema_id))
+                if schema_id not in registry:
+                    errors[rows] = ERRORS.index(UNKNOWN_SCHEMA)
                     continue
-                read = readers.get(schema_id)
-                if read is None:
-                    text = registry.get(schema_id)
-                    if text is None:
-                        texts.append(None)
-                        errors.append(UNKNOWN_SCHEMA)
-                        continue
-                    read = readers[schema_id] = _reader_of(text)
-                try:
-                    texts.append(render(read(body[body_offset:] if body_offset else body)))
-                    errors.append(None)
-                except avro.AvroDecodeError:
-                    texts.append(None)
-                    errors.append(BAD_BODY)
-            string_type = _string_type_like(batch.column(body_index).type)
-            records = pa.array(texts, arrow_type if arrow_type is not None else string_type)
+                if schema_id not in readers:
+                    readers[schema_id] = _reader_of(registry[schema_id], reader, value_type)
+                values, bad = readers[schema_id](data, starts[rows] + body_offset, ends[rows])
+                errors[rows[bad]] = ERRORS.index(BAD_BODY)
+                order.append(rows)
+                found.append(values)
+            place = np.full(len(ids), -1)
+            if order:
+                place[np.concatenate(order)] = np.arange(sum(map(len, order)))
+            missing = (place < 0) | (errors > 0)
+            records = pa.concat_arrays([*found, pa.nulls(1, value_type)]).take(pa.array(np.maximum(place, 0), mask=missing))
+            string_type = _string_type_like(bodies.type)
             yield pa.RecordBatch.from_arrays(
-                list(batch.columns) + [records, pa.array(errors, string_type)],
-                names=list(batch.schema.names) + [json_col, error_col])
+                [*batch.columns, records if reader is not None else records.cast(string_type),
+                 pa.array(ERRORS, string_type).take(pa.array(errors))],
+                names=[*batch.schema.names, json_col, error_col])
 
     return df.mapInArrow(run, out_schema)
 
