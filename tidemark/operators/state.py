@@ -113,17 +113,14 @@ def merge_changes(target: DataFrame | None, changes: DataFrame, row_schema: T.St
     incoming = keyed.select(
         F.col("key"), F.col("image"), F.col("ts"), order.alias("_order"),
         (F.col("op") == "d").alias("_deleted"))
-    if target is not None:
-        stored = target.select(
-            F.col(key_field).alias("key"),
-            F.struct(*[F.col(f.name) for f in row_schema.fields]).alias("image"),
-            "ts", "_order", "_deleted")
-        incoming = incoming.unionByName(stored)
-    packed = F.struct("image", "ts", "_order", "_deleted")
-    merged = incoming.groupBy("key").agg(F.max_by(packed, F.col("_order")).alias("_m"))
-    return merged.select(*[F.col("_m.image")[f.name].alias(f.name) for f in row_schema.fields],
-                         F.col("_m.ts").alias("ts"), F.col("_m._order").alias("_order"),
-                         F.col("_m._deleted").alias("_deleted"))
+    rows = incoming.select(*[F.col("image")[f.name].alias(f.name) for f in row_schema.fields], "ts", *MERGE_META)
+    return latest_rows(rows if target is None else rows.unionByName(target), key_field)
+
+
+def latest_rows(rows: DataFrame, key_field: str = "id") -> DataFrame:
+    """Of the rows that a keyed table stored for each key, the one of the latest change."""
+    return (rows.groupBy(F.col(key_field).alias("_key")).agg(F.max_by(F.struct(*rows.columns), F.col("_order")).alias("_row"))
+            .select("_row.*"))
 
 
 def net_changes(changes: DataFrame, row_schema: T.StructType, first_day, last_day,

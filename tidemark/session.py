@@ -76,5 +76,23 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 def remove_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder below the work root that the caller made for itself."""
+    files, path = _file_system(spark, folder)
+    files.delete(path, True)
+
+
+def _file_system(spark: SparkSession, folder: str):
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, folder: str) -> bool:
+    files, path = _file_system(spark, folder)
+    return files.exists(path)
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly below ``folder``; none if it is missing."""
+    files, path = _file_system(spark, folder)
+    if not files.exists(path):
+        return []
+    return sorted(status.getPath().getName() for status in files.listStatus(path) if status.isDirectory())

@@ -15,6 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidemark.session import exists, subfolders
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -28,6 +30,18 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(table_path, batch_id))
 
 
+def last_batch(spark: SparkSession, table_path: str, before: int | None = None) -> int | None:
+    """The latest batch written, or the latest before batch ``before``.
+
+    A stream numbers its batches without gaps, so the one just before is tried
+    first; only otherwise are all batches listed.
+    """
+    if before and exists(spark, batch_path(table_path, before - 1)):
+        return before - 1
+    names = [name for name in subfolders(spark, table_path) if name.startswith(f"{BATCH_COLUMN}=")]
+    return max((n for n in (int(name.split("=")[1]) for name in names) if before is None or n < before), default=None)
+
+
 def read_table(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
     """Read every committed batch of a table, without the batch column."""
     reader = spark.read

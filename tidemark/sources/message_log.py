@@ -66,7 +66,7 @@ def distinct_messages(log: DataFrame) -> DataFrame:
 
     This is a shuffle on the message id, which spreads evenly because only a
     handful of copies share an id. Streams apply it to each micro-batch; see
-    :func:`tidemark.streaming.changelog.unseen_messages` for copies across them.
+    :func:`tidemark.streaming.positions.unseen_messages` for copies across them.
     """
     # Copies are rare, so combining them before the shuffle saves nothing;
     # marking the first row of each id after the shuffle costs one sort

@@ -22,7 +22,7 @@ from tidemark.sinks.changelog import write_avro_change_log
 from tidemark.sinks.console import show_batch
 from tidemark.sinks.tables import fan_out, read_table, write_batch
 from tidemark.sources.message_log import MESSAGE_SCHEMA
-from tidemark.streaming.changelog import unseen_messages
+from tidemark.streaming.positions import unseen_messages
 
 Sink = Callable[[DataFrame, int], None]
 
