@@ -9,9 +9,17 @@ row per minute.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.attribution import HORIZON, attribute_clicks
+
+# How late the attribution stream lets the rows of each input be.
+LATENESS = {"impressions": dt.timedelta(hours=2), "clicks": dt.timedelta(hours=3)}
+
 
 def with_seen_max(df: DataFrame, group: str = "input", arrival: str = "timestamp",
                   ts: str = "ts") -> DataFrame:
@@ -38,3 +46,30 @@ def lateness_report(df: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count(F.when(late, F.lit(1))).alias("late_messages"),
                  (F.max(behind_us) / F.lit(1e6)).alias("max_behind_s")))
+
+
+def late_events(events: DataFrame, lateness: Mapping[str, dt.timedelta] = LATENESS, horizon: dt.timedelta = HORIZON) -> DataFrame:
+    """Impressions and clicks that arrive behind the watermark of their join.
+
+    ``events``: input ('impressions' or 'clicks'), partition, offset, timestamp
+    (broker), id, ads_id, ts. The watermark at a message is the least over both
+    inputs of the greatest ``ts`` that arrived before it less the input's
+    ``lateness``; there is none until both have arrived. Returns the late
+    messages with ``watermark`` and ``matches``: how many distinct events of
+    the other input they would have been joined to.
+    """
+    seen = events.withColumn("all", F.lit(1))
+    for name, delay in lateness.items():
+        own = F.when(F.col("input") == name, F.col("ts") - F.lit(delay))
+        seen = with_seen_max(seen.withColumn("limit", own), "all", ts="limit").withColumnRenamed("seen_max", name).drop("limit")
+    both = F.greatest(*[F.col(name).isNull() for name in lateness])
+    late = (seen.withColumn("watermark", F.when(~both, F.least(*lateness))).where("ts < watermark")
+            .select("input", "partition", "offset", "id", "ads_id", "ts", "watermark"))
+    # A click matches impressions from an horizon before it on, as an impression there would match clicks.
+    since = {"impressions": F.col("ts"), "clicks": F.col("ts") - F.lit(horizon)}
+    parts = []
+    for name, other in (("impressions", "clicks"), ("clicks", "impressions")):
+        rows = late.where(F.col("input") == name).select(F.struct("*").alias("late"), "id", "ads_id", since[name].alias("ts"))
+        found = attribute_clicks(rows, events.where(F.col("input") == other), horizon)
+        parts.append(found.groupBy("late").agg(F.count("click_ts").alias("matches")).select("late.*", "matches"))
+    return parts[0].unionByName(parts[1])

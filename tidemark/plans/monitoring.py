@@ -132,14 +132,10 @@ def capture_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.max("lag_ms") / 1000.0).alias("max_lag_s"))
 
 
-# Allowed lateness per input, as configured for the attribution stream.
-LATENESS = {"impressions": dt.timedelta(hours=2), "clicks": dt.timedelta(hours=3)}
-
-
 def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per input and arrival hour: messages, those later than the allowed
     lateness behind the greatest change time already seen, and the worst lag."""
-    from tidemark.operators.lateness import lateness_report
+    from tidemark.operators.lateness import LATENESS, lateness_report
     inputs = Inputs(spark, tables_dir)
     parts = []
     for name, log in (("impressions", inputs.impression_events()), ("clicks", inputs.click_events())):
