@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
+import pytest
 
 from tidemark.llm.hosts import filter_urls, spread_trust
 from tidemark.llm.knn import top_k
@@ -132,3 +135,21 @@ def test_odd_pages(spark):
     table = spark.createDataFrame([(p, "t") for p in pages], "html string, text string")
     found = {r.row.html: r.text for r in extract_text(table).collect()}
     assert [found[p] for p in pages] == ["", "", "plain", "<", '<a href="', "", "loose", "deep", "", ""]
+
+
+@pytest.mark.parametrize("part", ['<a href="', "<a ", "<b", "<a 'x' \"", "<!x ", '<p title="\'>"', "</a '"])
+def test_broken_tags_take_time_in_proportion(part):
+    begin = time.monotonic()
+    for tail in ("", ">", '">'):
+        render(part * (1_000_000 // len(part)) + tail)
+    assert time.monotonic() - begin < 60
+
+
+def test_tags_that_never_end_are_text():
+    assert render('a <b title="x>y">c</b> <i title="d') == 'a c <i title="d'
+    assert render("1 <2 <!d <? <b") == "1 <2 <!d <? <b" and render("a<!-- b > c") == "a" and render("a<!d>b<?e?>") == "ab"
+
+
+def test_width_of_aligned_cells():
+    page = "<table><tr><td>abc<td>d<tr><td>abcdef<td>e</table>"
+    assert render(page) == "abc     d\nabcdef  e" and render(page, widest=3) == "abc  d\nabcdef  e"

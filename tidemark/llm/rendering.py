@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import text_udf
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|<[!?][^>]*>""", re.S)
+LETTER, NAME_END, SIGN = re.compile("[a-zA-Z]"), re.compile(r"[\s/>]"), re.compile("""[>"']""")
 ATTRIBUTE = re.compile(r"""([^ \t\n\r\f/=][^ \t\n\r\f/=]*)(?:[ \t\n\r\f]*=[ \t\n\r\f]*("[^"]*"|'[^']*'|[^ \t\n\r\f]*))?""")
 COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 SPACE = re.compile(r"[ \t\n\r\f]+")
+GREATER = re.compile(">")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas datalist".split())
@@ -53,8 +54,66 @@ IMPLIED_ENDS = {
     "optgroup": ("option optgroup", ("select",)),
     "body": ("head", ()),
 }
-# Cells wider than this are not padded to their column's width.
-WIDEST = 40
+
+
+class Tags:
+    """Finds the tags of a page in time that grows with its length.
+
+    Tags that never end are common on broken pages. What each sign leads to is
+    remembered, so no part of the page is searched again for the next of them.
+    """
+
+    def __init__(self, page: str):
+        self.page = page
+        self.ends: dict[int, int] = {}
+        self.ahead: dict[re.Pattern, tuple[int, int]] = {}
+
+    def next(self, sign: re.Pattern, at: int) -> int:
+        """Place of the first ``sign`` from ``at`` on; the page's length if there is none."""
+        low, found = self.ahead.get(sign, (0, -1))
+        if not low <= at <= found:
+            match = sign.search(self.page, at)
+            found = match.start() if match else len(self.page)
+            self.ahead[sign] = at, found
+        return found
+
+    def end(self, at: int) -> int:
+        """Place of the ``>`` that ends the attributes from ``at`` on, or -1. Those in quotes do not count."""
+        passed = []
+        while True:
+            at = self.next(SIGN, at)
+            if at == len(self.page) or at in self.ends:
+                end = self.ends.get(at, -1)
+                break
+            passed.append(at)
+            if self.page[at] == ">":
+                end = at
+                break
+            close = self.page.find(self.page[at], at + 1)
+            if close < 0:
+                end = -1
+                break
+            at = close + 1
+        self.ends.update(dict.fromkeys(passed, end))
+        return end
+
+    def read(self, at: int) -> tuple[int, bool, str, str] | None:
+        """The markup that begins at ``at``: its end, whether it is an end tag, its
+        name (none for comments) and attributes. None if it is text."""
+        page = self.page
+        if page.startswith("<!--", at):
+            end = page.find("-->", at + 4)
+            return (end + 3 if end >= 0 else len(page)), False, "", ""
+        if page[at + 1: at + 2] in ("!", "?"):
+            end = self.next(GREATER, at)
+            return (end + 1, False, "", "") if end < len(page) else None
+        closing = page[at + 1: at + 2] == "/"
+        name = at + 1 + closing
+        if not LETTER.match(page, name):
+            return None
+        attributes = self.next(NAME_END, name)
+        end = self.end(attributes)
+        return (end + 1, closing, page[name: attributes].lower(), page[attributes: end]) if end >= 0 else None
 
 
 def hides(attributes: str) -> bool:
@@ -118,18 +177,19 @@ def layout(pieces: list) -> str:
     return "".join(out)
 
 
-def aligned(rows: list[list[str]]) -> str:
+def aligned(rows: list[list[str]], widest: int) -> str:
     widths: list[int] = []
     for row in rows:
         for i, cell in enumerate(row):
-            widths[i:i + 1] = [max(widths[i] if i < len(widths) else 0, len(cell) if len(cell) <= WIDEST else 0)]
+            widths[i:i + 1] = [max(widths[i] if i < len(widths) else 0, len(cell) if len(cell) <= widest else 0)]
     return "\n".join("  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows if any(row))
 
 
 class Page:
     """Builds the tree of one page and lays out its text."""
 
-    def __init__(self):
+    def __init__(self, widest: int):
+        self.widest = widest
         self.open = [Element("", None, False)]
         self.seen: dict[str, int] = {}
 
@@ -227,30 +287,29 @@ class Page:
             parent.pieces += [layout(element.pieces), 1]
         elif tag == "table":
             outside = layout(element.pieces)
-            parent.pieces += [2, outside, 1, f"\0{aligned(element.rows)}\0", 2]
+            parent.pieces += [2, outside, 1, f"\0{aligned(element.rows, self.widest)}\0", 2]
         elif tag in BLOCKS:
             nested = tag in ("ul", "ol") and self.seen.get("li", 0) > 0
             element.pieces.append(2 if tag in PARAGRAPHS and not nested else 1)
 
 
-def render(page: str) -> str:
-    """The visible text of an HTML page."""
-    tree, at, look = Page(), 0, 0
+def render(page: str, widest: int = 40) -> str:
+    """The visible text of an HTML page; see :func:`extract_text`."""
+    tree, tags, at, look = Page(widest), Tags(page), 0, 0
     while (look := page.find("<", look)) >= 0:
-        match = MARKUP.match(page, look)
-        if not match:
+        found = tags.read(look)
+        if not found:
             look += 1
             continue
         tree.text(page[at: look])
-        look = match.end()
-        at = match.end()
-        if not match[2]:
+        look, closing, tag, attributes = found
+        at = look
+        if not tag:
             continue
-        tag = match[2].lower()
-        if match[1]:
+        if closing:
             tree.close((tag,), () if tag in ("table", "body", "html") else ("table",))
             continue
-        tree.start(tag, match[3])
+        tree.start(tag, attributes)
         if tag in RAW and not tree.open[-1].foreign:
             end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             tree.text(page[at: end.start() if end else len(page)])
@@ -262,12 +321,14 @@ def render(page: str) -> str:
     return layout(tree.open[0].pieces).strip("\n")
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, widest: int = 40) -> DataFrame:
     """Add to ``pages`` the visible text of their ``html``.
 
     Returns ``row`` (the page, all its columns) and ``text``, which is empty
     for NULL, for empty pages and for those that show nothing. Broken markup is
-    read as far as it can be; a tag that never ends is text.
+    read as far as it can be; a tag that never ends is text. Table cells are
+    padded to the width of their column's widest cell of up to ``widest``
+    characters; longer ones stand unpadded and do not widen the column.
     """
-    rendered = text_udf("text string", lambda: lambda page: (render(page.decode("utf-8", "replace")),))
+    rendered = text_udf("text string", lambda: lambda page: (render(page.decode("utf-8", "replace"), widest),))
     return pages.select(F.struct("*").alias("row"), rendered(F.col("html")).alias("r")).select("row", "r.text")
