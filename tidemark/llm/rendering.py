@@ -19,6 +19,7 @@ from tidemark.llm.common import text_udf
 LETTER, NAME_END, SIGN = re.compile("[a-zA-Z]"), re.compile(r"[\s/>]"), re.compile("""[>"']""")
 ATTRIBUTE = re.compile(r"""([^ \t\n\r\f/=][^ \t\n\r\f/=]*)(?:[ \t\n\r\f]*=[ \t\n\r\f]*("[^"]*"|'[^']*'|[^ \t\n\r\f]*))?""")
 COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+WHOLE_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*')*+)>""")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 GREATER = re.compile(">")
 
@@ -65,6 +66,7 @@ class Tags:
 
     def __init__(self, page: str):
         self.page = page
+        self.broken = False  # whether some tag does not end; until then one pattern reads them faster
         self.ends: dict[int, int] = {}
         self.ahead: dict[re.Pattern, tuple[int, int]] = {}
 
@@ -111,6 +113,10 @@ class Tags:
         name = at + 1 + closing
         if not LETTER.match(page, name):
             return None
+        if not self.broken:
+            if match := WHOLE_TAG.match(page, at):
+                return match.end(), closing, match[2].lower(), match[3]
+            self.broken = True
         attributes = self.next(NAME_END, name)
         end = self.end(attributes)
         return (end + 1, closing, page[name: attributes].lower(), page[attributes: end]) if end >= 0 else None
