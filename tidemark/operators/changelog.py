@@ -29,8 +29,9 @@ POSITION = ("topic", "partition", "offset", "timestamp")
 
 def avro_envelopes(log: DataFrame, schemas: Mapping[int, str], row_schema: T.StructType,
                    topic: str | None = None, keep: tuple[str, ...] = POSITION,
-                   dedup: bool = True) -> DataFrame:
-    """Decode a log's Avro frames and parse them with the reader envelope.
+                   dedup: bool = True, reader_schema: str | None = None) -> DataFrame:
+    """Decode a log's Avro frames and parse them with the reader envelope, or by
+    Avro's schema resolution where the envelope's ``reader_schema`` is given.
 
     Output: ``keep`` columns, ``status``, ``schema_id``, ``reason`` (why a
     frame failed, else NULL) and ``env`` (the parsed envelope; NULL for
@@ -41,8 +42,8 @@ def avro_envelopes(log: DataFrame, schemas: Mapping[int, str], row_schema: T.Str
     if dedup:
         log = distinct_messages(log)
     envelope = envelope_schema(row_schema)
-    if can_fit(envelope):
-        decoded = decode_frames(log, schemas, keep=keep, reader=envelope)
+    if reader_schema is not None or can_fit(envelope):
+        decoded = decode_frames(log, schemas, keep=keep, reader=envelope, reader_schema=reader_schema)
         return decoded.select(*keep, "status", "schema_id", "reason", F.col("record_json").alias("env"))
     decoded = decode_frames(log, schemas, keep=keep)
     return decoded.select(*keep, "status", "schema_id", "reason",
@@ -51,10 +52,10 @@ def avro_envelopes(log: DataFrame, schemas: Mapping[int, str], row_schema: T.Str
 
 def avro_changes(log: DataFrame, schemas: Mapping[int, str], row_schema: T.StructType,
                  topic: str | None = None, keep: tuple[str, ...] = POSITION,
-                 dedup: bool = True) -> DataFrame:
+                 dedup: bool = True, reader_schema: str | None = None) -> DataFrame:
     """Decodable, non-tombstone messages as flat change records:
     ``keep`` columns, ``schema_id, op, ts_ms, ts, before, after``."""
-    env = avro_envelopes(log, schemas, row_schema, topic, keep, dedup)
+    env = avro_envelopes(log, schemas, row_schema, topic, keep, dedup, reader_schema)
     return (env.where((F.col("status") == OK) & F.col("reason").isNull())
             .select(*keep, "schema_id", F.col("env.op").alias("op"),
                     F.col("env.ts_ms").alias("ts_ms"),

@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tidemark.functions import avro
 from tidemark.functions.columnar import NotColumnar, compile_columns
 from tidemark.functions.fitting import compile_fitter
+from tidemark.functions.resolution import compile_resolved
 from tidemark.session import ship_package
 from tidemark.functions.frames import (BAD_MAGIC, HEADER_BYTES, OK, TOO_SHORT, frame_body,
                                        frame_schema_id, frame_status)
@@ -87,16 +88,19 @@ def _body_slices(bodies: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), ends[:-1], ends[1:]
 
 
-def _reader_of(schema_text: str, reader: T.StructType | None, value_type: pa.DataType) -> BodyReader:
+def _reader_of(schema_text: str, reader: T.StructType | None, value_type: pa.DataType, reader_schema: str | None) -> BodyReader:
     """The reader of a registered schema: by column, or body by body where that
     does not apply. With an invalid schema, no body decodes."""
+    if reader_schema is None:
+        try:
+            return compile_columns(schema_text, reader)
+        except NotColumnar:
+            pass
     try:
-        return compile_columns(schema_text, reader)
-    except NotColumnar:
-        pass
-    render = avro.to_json if reader is None else compile_fitter(reader)
-    try:
-        read = avro.compile_schema(schema_text)
+        if reader_schema is not None:
+            read, render = compile_resolved(schema_text, reader_schema), lambda record: record
+        else:
+            read, render = avro.compile_schema(schema_text), avro.to_json if reader is None else compile_fitter(reader)
     except avro.AvroSchemaError:
         return lambda data, starts, ends: (pa.nulls(len(starts), value_type), np.ones(len(starts), bool))
 
@@ -115,7 +119,7 @@ def _reader_of(schema_text: str, reader: T.StructType | None, value_type: pa.Dat
 def decode_avro(df: DataFrame, schemas: Mapping[int, str], id_col: str = "schema_id",
                 body_col: str = "body", json_col: str = "record_json",
                 error_col: str = "decode_error", body_offset: int = 0,
-                reader: T.StructType | None = None) -> DataFrame:
+                reader: T.StructType | None = None, reader_schema: str | None = None) -> DataFrame:
     """Decode ``body_col`` (from byte ``body_offset`` on) with the writer schema
     named by ``id_col``.
 
@@ -128,7 +132,9 @@ def decode_avro(df: DataFrame, schemas: Mapping[int, str], id_col: str = "schema
 
     With a ``reader`` struct type the record is fitted to it directly (see
     :mod:`tidemark.functions.fitting`) and ``json_col`` holds that struct
-    instead of JSON text.
+    instead of JSON text. With a ``reader_schema`` (Avro schema text) records are
+    read as that schema instead, by Avro's schema resolution, and ``reader`` is its
+    Spark type (see :mod:`tidemark.functions.resolution`).
     """
     ship_package()
     # Shipped once per executor, not with every task.
@@ -158,7 +164,7 @@ def decode_avro(df: DataFrame, schemas: Mapping[int, str], id_col: str = "schema
                     errors[rows] = ERRORS.index(UNKNOWN_SCHEMA)
                     continue
                 if schema_id not in readers:
-                    readers[schema_id] = _reader_of(registry[schema_id], reader, value_type)
+                    readers[schema_id] = _reader_of(registry[schema_id], reader, value_type, reader_schema)
                 values, bad = readers[schema_id](data, starts[rows] + body_offset, ends[rows])
                 errors[rows[bad]] = ERRORS.index(BAD_BODY)
                 order.append(rows)
@@ -179,7 +185,7 @@ def decode_avro(df: DataFrame, schemas: Mapping[int, str], id_col: str = "schema
 
 def decode_frames(log: DataFrame, schemas: Mapping[int, str],
                   keep: tuple[str, ...] = ("topic", "partition", "offset", "timestamp"),
-                  reader: T.StructType | None = None) -> DataFrame:
+                  reader: T.StructType | None = None, reader_schema: str | None = None) -> DataFrame:
     """Validate, split and decode every message of a log in one pass.
 
     Output: ``keep`` columns, ``status``, ``schema_id``, ``record_json`` (JSON
@@ -190,7 +196,8 @@ def decode_frames(log: DataFrame, schemas: Mapping[int, str],
     status = frame_status("value")
     parts = log.select(*keep, *([] if "value" in keep else ["value"]), status.alias("status"),
                        F.when(status == F.lit(OK), frame_schema_id("value")).alias("schema_id"))
-    decoded = decode_avro(parts, schemas, body_col="value", body_offset=HEADER_BYTES, reader=reader)
+    decoded = decode_avro(parts, schemas, body_col="value", body_offset=HEADER_BYTES, reader=reader,
+                          reader_schema=reader_schema)
     reason = (F.when(F.col("status").isin(TOO_SHORT, BAD_MAGIC), F.col("status"))
               .otherwise(F.col("decode_error")))
     return decoded.select(*keep, "status", "schema_id", "record_json", reason.alias("reason"))

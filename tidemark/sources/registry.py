@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidemark.functions.resolution import parse_schema, spark_type
 
 # A registry holds one entry per subject version; these bounds keep the
 # listing that is broadcast to every executor small whatever the log size.
@@ -50,6 +53,19 @@ def schema_map(writer_schemas: DataFrame,
     return by_id
 
 
+def newest_schema(writer_schemas: DataFrame, subject: str) -> str:
+    """The schema text of a subject's greatest version."""
+    newest = writer_schemas.where(F.col("subject") == subject).orderBy(F.desc("version")).select("schema").first()
+    if newest is None:
+        raise LookupError(f"no schema is registered for {subject!r}")
+    return newest["schema"]
+
+
+def row_schema_of(envelope_schema: str) -> T.StructType:
+    """The columns of the table that a change envelope's Avro schema describes."""
+    return spark_type(parse_schema(envelope_schema))["after"].dataType
+
+
 def bounded_registry(writer_schemas: DataFrame, max_entries: int = MAX_REGISTRY_ENTRIES) -> DataFrame:
     """The registry listing, broadcast for joins once its size is checked."""
     if writer_schemas.limit(max_entries + 1).count() > max_entries:
