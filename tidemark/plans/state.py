@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tidemark import catalog
 from tidemark.operators import state
-from tidemark.operators.changelog import avro_changes
+from tidemark.operators.changelog import avro_changes, json_changes
 from tidemark.operators.lost import unexplained_changes
+from tidemark.operators.reconcile import differing_rows
 from tidemark.plans.inputs import Inputs, job_folder
 
 CUSTOMER_COLUMNS = ["id", "first_name", "last_name", "email", "phone", "ts"]
@@ -226,6 +227,15 @@ def forget_deleted_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
                                              "row_values", "ts", "erased")
 
 
+def impressions_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows on which a warehouse's copy of the impressions disagrees with the captured changes."""
+    inputs = Inputs(spark, tables_dir)
+    changes = state.keyed_changes(json_changes(inputs.impression_events(), catalog.IMPRESSIONS, dedup=False))
+    latest = state.latest_per_key(changes, ["op", "image"])
+    expected = latest.where(~F.col("op").eqNullSafe("d")).select("image.*")
+    return differing_rows(expected, inputs.table("impressions_copy"), "id", ["ads_id", "user_id", "placement", "created_at"])
+
+
 def address_history_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer version with the addresses valid when it began; one row
     with NULL address columns where there was none."""
