@@ -20,6 +20,7 @@ from tidemark.llm.knn import top_k
 from tidemark.llm.licenses import scan_licenses
 from tidemark.llm.lines import drop_repeated_lines
 from tidemark.llm.mixing import plan_mix
+from tidemark.llm.policy import license_coverage
 from tidemark.llm.quality import score_quality
 from tidemark.llm.simhash import near_duplicates
 from tidemark.llm.toxicity import score_toxicity
@@ -129,6 +130,11 @@ def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return source_divergence(table(spark, tables_dir, "documents").select("lang", "source", "text"))
 
 
+def license_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per license that documents state: how many do, and their words."""
+    return license_coverage(table(spark, tables_dir, "documents").select("text"))
+
+
 def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: how many word 3-grams it has and the least ``doc_id`` it is similar to."""
     return similar_documents(table(spark, tables_dir, "documents").select("doc_id", "text"))
