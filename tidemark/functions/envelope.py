@@ -37,6 +37,15 @@ def parse_envelope(text: Column | str, row_schema: T.StructType) -> Column:
     return F.from_json(col, envelope_schema(row_schema), STRICT_JSON)
 
 
+def is_json(value: str) -> Column:
+    """Whether a binary column holds one JSON value in UTF-8, and nothing after it."""
+    text = F.col(value).cast("string")
+    # Text after the value would break the array or add an element.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    whole = F.try_variant_get(listed, "$[1]", "int").isNotNull() & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    return F.coalesce(F.is_valid_utf8(text) & whole, F.lit(False))
+
+
 def _texts_as(schema: T.DataType, text: T.DataType) -> T.DataType:
     """``schema`` with ``text`` for every string type in it."""
     if isinstance(schema, T.StringType):
