@@ -13,6 +13,7 @@ from tidemark.functions.envelope import millis_to_timestamp
 from tidemark.functions.frames import OK, TOMBSTONE
 from tidemark.operators import decode, logs, sketches
 from tidemark.operators.changelog import avro_envelopes, json_envelopes
+from tidemark.operators.discovery import json_fields, schema_document
 from tidemark.operators.schemas import compatibility_report
 from tidemark.plans.inputs import Inputs, job_folder
 from tidemark.sinks.tables import read_table, write_batch
@@ -254,3 +255,16 @@ def quarantine_rate_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts.append(F.count(F.when(failed, F.lit(1))).alias("_failed"))
     hourly = frames.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour")).agg(*counts)
     return (hourly.withColumn("failed_share", F.col("_failed") / F.col("frames")).drop("_failed"))
+
+
+def json_topic_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and types found in the JSON topics. Table ``topic_schemas`` gets a
+    schema document of each topic, with which it can be read typed."""
+    inputs = Inputs(spark, tables_dir)
+    folder = job_folder(spark, "json_topic_schema")
+    json_fields(inputs.impression_events().unionByName(inputs.click_events())).write.parquet(f"{folder}/fields")
+    fields = spark.read.parquet(f"{folder}/fields")
+    topics = [row.topic for row in fields.select("topic").distinct().collect()]
+    documents = [(topic, schema_document(fields, topic)) for topic in topics]
+    spark.createDataFrame(documents, "topic string, document string").write.parquet(f"{folder}/topic_schemas")
+    return fields
