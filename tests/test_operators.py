@@ -3,6 +3,7 @@ frames, and the JDBC sink."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import random
@@ -14,6 +15,7 @@ from tidemark.functions.frames import frame_body, frame_schema_id, frame_status
 from tidemark.operators.sampling import bernoulli_sample
 from tidemark.operators.schemas import compare_versions
 from tidemark.operators.sequence import with_neighbour
+from tidemark.operators.sessions import with_session_start
 from tidemark.sinks import jdbc
 
 
@@ -32,6 +34,15 @@ def test_neighbours_match_lag_and_lead(spark):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_sessions_broadcast_nothing(spark, capsys):
+    # Users have about as many busy hours as events: no table of them may go through the Spark driver.
+    events = spark.range(2_000).select((F.col("id") % 300).alias("user"), F.timestamp_seconds(F.col("id") * 700).alias("ts"))
+    found = with_session_start(events, "user", dt.timedelta(minutes=30))
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert found.where("session_start = ts").count() == found.count() == 2_000
+
+
 def test_sample_is_reproducible_and_sized(spark):
     df = spark.range(200_000).withColumnRenamed("id", "x")
     a = bernoulli_sample(df, ["x"], 0.01, 42)

@@ -17,10 +17,10 @@ def with_session_start(events: DataFrame, key: str, gap: dt.timedelta) -> DataFr
     of ``ts``, begins a session. Events are linked hour by hour, so neither a
     busy key nor an endless session has to fit one task.
     """
-    hour = F.floor(F.unix_seconds("ts") / 3600)
-    # Events at the same time are in one session: only distinct times are linked.
-    times = with_neighbour(events.select(key, "ts").distinct(), [key], [F.col("ts")], hour, ["ts"])
+    events = events.where(F.col(key).isNotNull() & F.col("ts").isNotNull())
+    events = events.withColumn("_hour", F.floor(F.unix_seconds("ts") / 3600))
+    linked = with_neighbour(events, [key], [F.col("ts")], F.col("_hour"), ["ts"])
     pause = F.unix_micros("ts") - F.unix_micros("prev_ts")
+    # Of events at the same time one has the pause before it; the others find its start.
     begins = F.when(F.col("prev_ts").isNull() | (pause > gap // dt.timedelta(microseconds=1)), F.col("ts"))
-    starts = with_nearest(times, [key], "ts", hour, begins, "previous", "session_start")
-    return events.join(starts.select(key, "ts", "session_start"), [key, "ts"])
+    return with_nearest(linked, [key], "ts", "_hour", begins, "previous", "session_start").drop("_hour", "prev_ts")
