@@ -8,6 +8,7 @@ import os
 from collections import defaultdict
 
 import duckdb
+from pyspark.sql import functions as F
 
 from tidemark.operators import attribution as attr
 from tidemark.operators import rates
@@ -126,9 +127,17 @@ def test_neighbours_match_pairs_at_slice_edges(spark):
         assert found[c] == (best[0], best[2])
 
 
+def test_impressions_are_not_copied_to_each_minute(spark, capsys):
+    # Made-up impressions a minute apart: copies for every minute of an hour would make sixty times the rows.
+    events = spark.range(600).select("id", F.lit("A").alias("ads_id"), F.timestamp_seconds(F.col("id") * 60).alias("ts"))
+    found = attr.last_touch(events, events.where("id % 100 = 0"))
+    found.explain()
+    assert "Generate" not in capsys.readouterr().out
+    assert found.where("impression_id = click_id").count() == found.count() == 6
+
+
 def test_busy_ad_hour_is_spread(spark):
     # One ad holds all events of one hour; its work must not stay in one task.
-    from pyspark.sql import functions as F
     events = spark.range(6_000).select("id", F.lit("A").alias("ads_id"),
                                        F.timestamp_millis(F.col("id") * 600).alias("ts"))
     tasks = attr.impression_outcomes(events, events.where("id % 50 = 0")).select(F.spark_partition_id().alias("p"), "clicked")
