@@ -102,6 +102,20 @@ def test_console_batches_are_printed_whole(spark):
     assert len(lines) == 3 and long_text in lines[1]
 
 
+def test_console_lines_travel_compressed(spark):
+    import io
+
+    from tidemark.sinks.console import _packed, show_batch
+    df = spark.range(0, 5_000, 1, 3).select("id", F.lit("é\nmade up").alias("text"), F.timestamp_seconds("id").alias("ts"),
+                                            F.when(F.col("id") % 2 == 0, F.col("id")).alias("even"))
+    expected = df.toJSON().collect()
+    out = io.StringIO()
+    show_batch(df, 0, out)
+    assert out.getvalue().splitlines()[1:] == expected
+    blocks = df.select(F.to_json(F.struct("*")).alias("line")).mapInArrow(_packed, "block binary").collect()
+    assert sum(len(r.block) for r in blocks) * 3 < sum(map(len, expected))
+
+
 def test_neighbours_with_null_keys(spark):
     rows = [(None, i, i * 10) for i in range(10)] + [("a", i, i) for i in range(5)]
     df = spark.createDataFrame(rows, "k string, pos long, v long")
