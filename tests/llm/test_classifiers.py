@@ -8,6 +8,7 @@ import pytest
 
 from tidemark.llm.quality import score_quality
 from tidemark.llm.toxicity import score_toxicity
+from tidemark.llm.training import split_texts
 
 
 def texts(kind: str) -> list[tuple[int, str, int]]:
@@ -37,3 +38,10 @@ def test_held_out_accuracy_and_odd_texts(spark, docs, no_docs, kind, score):
     assert len(odd) == docs.count() and all(0 <= r.score <= 1 for r in odd)
     assert score(no_docs, labelled, labels).count() == 0
     assert {r.score for r in score(docs, no_docs, labels).collect()} == {0.5 if kind == "quality" else 0.0}
+
+
+def test_equal_words_of_a_sample_are_one_object():
+    # A sample has millions of words, most of them repeated.
+    first, second = split_texts([b"made up words, made twice", b"words made up"])
+    assert first == [b"made", b"up", b"words", b",", b"made", b"twice"] and second == [b"words", b"made", b"up"]
+    assert first[0] is first[4] is second[1] and first[2] is second[0]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import text_udf
-from tidemark.llm.training import Adam, Lookup, labelled_sample, sigmoid, tokens, vocabulary
+from tidemark.llm.training import Adam, Lookup, labelled_sample, sigmoid, split_texts, tokens, vocabulary
 
 SIZE, HIDDEN, NEAR, WORDS = 64, 32, 2, 40_000
 
@@ -62,7 +62,7 @@ def train(texts: list[bytes], y: np.ndarray, weights: np.ndarray, seed: int = 5)
     if len(set(y.tolist())) < 2:
         return {"constant": float(y.mean()) if len(y) else 0.5}
     rng = np.random.default_rng(seed)
-    split = [tokens(text) for text in texts]
+    split = split_texts(texts)
     ids = vocabulary(split, 2, WORDS)
     lookup = Lookup(ids)
     numbers = [lookup.of(words) for words in split]
