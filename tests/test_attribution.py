@@ -136,6 +136,15 @@ def test_impressions_are_not_copied_to_each_minute(spark, capsys):
     assert found.where("impression_id = click_id").count() == found.count() == 6
 
 
+def test_unmatched_clicks_copy_no_impressions(spark, capsys):
+    # Made-up clicks every half hour; impressions at the same times, but only for the first six hours.
+    clicks = spark.range(24).select("id", F.lit("A").alias("ads_id"), F.timestamp_seconds(F.col("id") * 1800).alias("ts"))
+    found = attr.unmatched_clicks(clicks.where("id < 12"), clicks)
+    found.explain()
+    assert "Generate" not in capsys.readouterr().out
+    assert sorted(r.click_id for r in found.collect()) == list(range(14, 24))
+
+
 def test_busy_ad_hour_is_spread(spark):
     # One ad holds all events of one hour; its work must not stay in one task.
     events = spark.range(6_000).select("id", F.lit("A").alias("ads_id"),
